@@ -67,8 +67,12 @@ def holdout_split(features: DataFrame, test_percent: int = 20) -> tuple[DataFram
     return features.where(bucket >= test_percent), features.where(bucket < test_percent)
 
 
-def fit_fraud_model(train: DataFrame, reg_param: float = 0.01) -> PipelineModel:
-    """Fit the feature assembler and a class-weighted logistic regression."""
+def fit_fraud_model(train: DataFrame, model_path: str, reg_param: float = 0.01) -> PipelineModel:
+    """Fit the feature assembler and a class-weighted logistic regression, saved at ``model_path``.
+
+    The model is returned as loaded back from storage: that is the form other
+    jobs use, and it carries no training summary tied to this session.
+    """
     positives = F.avg("label")
     rate = train.agg(positives.alias("r")).first()["r"] or 0.5
     weighted = train.withColumn("weight", F.when(F.col("label") == 1.0, 1.0 - rate).otherwise(rate))
@@ -76,7 +80,8 @@ def fit_fraud_model(train: DataFrame, reg_param: float = 0.01) -> PipelineModel:
         VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep"),
         LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=reg_param, maxIter=50),
     ]
-    return Pipeline(stages=stages).fit(weighted)
+    Pipeline(stages=stages).fit(weighted).write().overwrite().save(model_path)
+    return PipelineModel.load(model_path)
 
 
 def evaluate(model: PipelineModel, rows: DataFrame, split: str) -> DataFrame:
@@ -108,8 +113,8 @@ def evaluate(model: PipelineModel, rows: DataFrame, split: str) -> DataFrame:
     )
 
 
-def fraud_label_model(scored: DataFrame, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
-    """Train on most labelled rows and report model and rule metrics on both splits."""
+def fraud_label_model(scored: DataFrame, model_path: str, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
+    """Train on most labelled rows, save the model, and report model and rule metrics on both splits."""
     train, test = holdout_split(model_features(scored, rules))
-    model = fit_fraud_model(train)
+    model = fit_fraud_model(train, model_path)
     return evaluate(model, train, "train").unionByName(evaluate(model, test, "held_out"))

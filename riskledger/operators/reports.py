@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from riskledger.functions.money import exact_avg_2dp, exact_pct_2dp, money_sum_2dp
 from riskledger.schema import DAY, HOUR
 
-FLAGGED: Column = F.col("is_flagged_fraud")
+FLAGGED = "is_flagged_fraud"
 
 
 def _count_true(c: Column) -> Column:
@@ -28,9 +28,9 @@ def daily_summary(scored: DataFrame) -> DataFrame:
     """One row per day, newest first: rows, flagged rows, flagged rate, total and flagged amount."""
     agg = scored.groupBy(DAY).agg(
         F.count(F.lit(1)).alias("total_txns"),
-        _count_true(FLAGGED).alias("fraud_count"),
+        _count_true(F.col(FLAGGED)).alias("fraud_count"),
         money_sum_2dp("amount").alias("total_amount"),
-        money_sum_2dp("amount", FLAGGED).alias("fraud_amount"),
+        money_sum_2dp("amount", F.col(FLAGGED)).alias("fraud_amount"),
     )
     return agg.select(
         DAY,
@@ -45,7 +45,7 @@ def daily_summary(scored: DataFrame) -> DataFrame:
 def high_value_flagged(scored: DataFrame, above: float = 5000.0) -> DataFrame:
     """Every flagged row strictly above ``above``, largest first, with its rule flags."""
     return (
-        scored.where(FLAGGED & (F.col("amount") > F.lit(above)))
+        scored.where(F.col(FLAGGED) & (F.col("amount") > F.lit(above)))
         .select(
             "transaction_id",
             "user_id",
@@ -68,9 +68,9 @@ def user_summary(scored: DataFrame) -> DataFrame:
     """Per-user totals over all scored rows, flagged or not."""
     return scored.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("total_txns"),
-        _count_true(FLAGGED).alias("fraud_count"),
+        _count_true(F.col(FLAGGED)).alias("fraud_count"),
         money_sum_2dp("amount").alias("total_spent"),
-        money_sum_2dp("amount", FLAGGED).alias("fraud_amount"),
+        money_sum_2dp("amount", F.col(FLAGGED)).alias("fraud_amount"),
         F.max("fraud_score").cast("int").alias("max_fraud_score"),
     )
 
@@ -89,7 +89,7 @@ def merchant_summary(scored: DataFrame) -> DataFrame:
     """One row per merchant, most flagged first: rows, flagged rows, rate and mean amount."""
     agg = scored.groupBy("merchant").agg(
         F.count(F.lit(1)).alias("total_txns"),
-        _count_true(FLAGGED).alias("fraud_count"),
+        _count_true(F.col(FLAGGED)).alias("fraud_count"),
         exact_avg_2dp("amount", F.count(F.lit(1))).alias("avg_txn_amount"),
     )
     return agg.select(
@@ -105,8 +105,8 @@ def country_summary(scored: DataFrame) -> DataFrame:
     """One row per transaction country, highest rounded flagged rate first, with the amount at risk."""
     agg = scored.groupBy("transaction_country").agg(
         F.count(F.lit(1)).alias("total_txns"),
-        _count_true(FLAGGED).alias("flagged_count"),
-        money_sum_2dp("amount", FLAGGED).alias("at_risk_amount"),
+        _count_true(F.col(FLAGGED)).alias("flagged_count"),
+        money_sum_2dp("amount", F.col(FLAGGED)).alias("at_risk_amount"),
     )
     return agg.select(
         "transaction_country",
@@ -123,7 +123,7 @@ def hourly_summary(scored: DataFrame) -> DataFrame:
         scored.groupBy(DAY, HOUR)
         .agg(
             F.count(F.lit(1)).alias("total_txns"),
-            _count_true(FLAGGED).alias("fraud_count"),
+            _count_true(F.col(FLAGGED)).alias("fraud_count"),
             money_sum_2dp("amount").alias("total_amount"),
         )
         .orderBy(DAY, HOUR)
@@ -152,7 +152,7 @@ def rule_coverage(scored: DataFrame) -> DataFrame:
             _count_true(F.col("flag_high_amount")).alias("high_amount"),
             _count_true(F.col("flag_velocity")).alias("velocity"),
             _count_true(F.col("flag_merchant_abuse")).alias("merchant_abuse"),
-            _count_true(FLAGGED).alias("flagged"),
+            _count_true(F.col(FLAGGED)).alias("flagged"),
             F.count(F.when(F.col("flag_geo_anomaly").isNull(), F.lit(1))).alias("geo_unknown"),
         )
         .orderBy(DAY)
@@ -165,6 +165,6 @@ def user_day_activity(scored: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("txns"),
         F.max("txn_count_10min").cast("long").alias("peak_10min"),
         F.max("merchant_repeat_count").cast("long").alias("peak_merchant_repeat"),
-        _count_true(FLAGGED).alias("flagged"),
+        _count_true(F.col(FLAGGED)).alias("flagged"),
         money_sum_2dp("amount").alias("amount_total"),
     )

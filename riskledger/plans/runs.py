@@ -244,7 +244,7 @@ def velocity_bursts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fraud_label_model(spark: SparkSession, root: str) -> DataFrame:
-    return model.fraud_label_model(scored(spark, root))
+    return model.fraud_label_model(scored(spark, root), fresh_folder(spark, "fraud-model"))
 
 
 # Raw files, stored tables and loads

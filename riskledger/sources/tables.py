@@ -33,7 +33,7 @@ def read_table(spark: SparkSession, root: str, schema: StructType = CLEANED_SCHE
     Any other read failure is raised, never mistaken for "no data".
     """
     try:
-        return spark.read.schema(schema).parquet(root)
+        return spark.read.schema(schema).parquet(root).select(*schema.fieldNames())
     except AnalysisException as err:
         if _missing_path(err):
             return empty_table(spark, schema)
