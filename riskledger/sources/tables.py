@@ -27,11 +27,20 @@ def empty_table(spark: SparkSession, schema: StructType = CLEANED_SCHEMA) -> Dat
     return spark.createDataFrame([], schema)
 
 
+def path_exists(spark: SparkSession, root: str) -> bool:
+    """Whether anything is stored at ``root``, asked of the file system that holds it."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def read_table(spark: SparkSession, root: str, schema: StructType = CLEANED_SCHEMA) -> DataFrame:
     """The whole stored table with a fixed schema; a table not written yet reads as empty.
 
     Any other read failure is raised, never mistaken for "no data".
     """
+    if not path_exists(spark, root):
+        return empty_table(spark, schema)
     try:
         return spark.read.schema(schema).parquet(root).select(*schema.fieldNames())
     except AnalysisException as err:
