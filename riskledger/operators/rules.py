@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskledger.config import DEFAULT_RULES, RuleConfig
-from riskledger.operators.windows import trailing_row_count, trailing_time_count
+from riskledger.operators import windows
 from riskledger.schema import CLEANED_COLUMNS, DAY, SCORE_FIELDS
 
 
@@ -66,8 +66,7 @@ def dated(cleaned: DataFrame) -> DataFrame:
 
 def add_window_counts(d: DataFrame, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """Add both window counts to dated cleaned rows."""
-    with_time = trailing_time_count(d, ("user_id",), rules.velocity_seconds, "txn_count_10min")
-    return trailing_row_count(with_time, ("user_id", "merchant"), rules.merchant_preceding, "merchant_repeat_count")
+    return windows.add_window_counts(d, rules.velocity_seconds, rules.merchant_preceding)
 
 
 def score_transactions(cleaned: DataFrame, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:

@@ -110,3 +110,25 @@ def trailing_row_count(
     firsts = leading_positions(df, by, preceding, day, order)
     joined = _join_back(df, firsts, [*keys, *[c for c in order if c not in keys]])
     return joined.withColumn(out, F.coalesce(F.col("_pos"), F.lit(preceding + 1)).cast("long")).drop("_pos")
+
+
+def add_window_counts(
+    df: DataFrame,
+    seconds: int = 600,
+    preceding: int = 5,
+    day: str = DAY,
+    ts: str = "timestamp",
+) -> DataFrame:
+    """Add ``txn_count_10min`` and ``merchant_repeat_count`` together.
+
+    Both side tables are built from the same input rows, so each is a small
+    aggregate or top-k of the scan, and the input is joined to them in turn.
+    """
+    user_keys = ["user_id", day]
+    counts = per_second_trailing_counts(df, ("user_id",), seconds, "txn_count_10min", day, ts)
+    firsts = leading_positions(df, ("user_id", "merchant"), preceding, day, (ts, KEY))
+    with_time = _join_back(df.withColumn("_sec", epoch_second(ts)), counts, [*user_keys, "_sec"]).drop("_sec")
+    joined = _join_back(with_time, firsts, ["user_id", "merchant", day, ts, KEY])
+    return joined.withColumn(
+        "merchant_repeat_count", F.coalesce(F.col("_pos"), F.lit(preceding + 1)).cast("long")
+    ).drop("_pos")

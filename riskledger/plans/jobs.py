@@ -20,8 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from riskledger.config import DEFAULT_RULES, RuleConfig
-from riskledger.operators.clean import clean_transactions
-from riskledger.operators.merge import merge_cleaned
+from riskledger.operators.clean import clean_transactions, dedupe_by_key
 from riskledger.operators.rules import score_transactions
 from riskledger.schema import CLEANED_COLUMNS, CLEANED_SCHEMA, DAY, SCORED_SCHEMA
 from riskledger.session import fresh_folder
@@ -89,7 +88,8 @@ def clean_job(
         report.cleaned = "succeeded"
         return report
     existing, existing_obs = _count_rows(scan_days(spark, cleaned_root, report.touched_days), "existing")
-    merged, merged_obs = _count_rows(merge_cleaned(existing, staged), "merged")
+    # ``existing`` already holds only the touched days, so the union is deduplicated directly.
+    merged, merged_obs = _count_rows(dedupe_by_key(existing.unionByName(staged.select(*CLEANED_COLUMNS))), "merged")
     overwrite_days(merged.select(*CLEANED_COLUMNS), cleaned_root, files_per_day)
     report.existing_rows = _observed(existing_obs)
     report.merged_rows = _observed(merged_obs)

@@ -175,7 +175,10 @@ def score_transactions(spark: SparkSession, root: str) -> DataFrame:
 # Reports
 
 def daily_summary(spark: SparkSession, root: str) -> DataFrame:
-    scored(spark, root)
+    """The scored rows are written as a day-partitioned table, exposed to SQL by name, and summarised from it."""
+    target = fresh_folder(spark, "scored")
+    tables.write_table(scoring.score_transactions(cleaned(spark, root), DEFAULT_RULES), target)
+    tables.register_table(spark, SCORED_VIEW, target, SCORED_SCHEMA)
     return reports.daily_summary(spark.table(SCORED_VIEW))
 
 
