@@ -1 +1 @@
-"""operators"""
+"""DataFrame-to-DataFrame operators: cleaning, windows, rules, merges, reports and checks."""

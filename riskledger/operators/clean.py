@@ -117,28 +117,33 @@ def reject_reason() -> Column:
     )
 
 
-def label_rejects(raw: DataFrame) -> DataFrame:
-    """Every landed row with the reason it is rejected, or a null reason for the kept copy.
-
-    Complete rows that are not the survivor of their key are duplicates, exact
-    copies included.
+def rejected_rows(raw: DataFrame) -> DataFrame:
+    """Every landed row cleaning does not keep, with its reason.
+
+    Complete rows that are not the survivor of their key are duplicates,
+    exact copies included. The survivor is found with the same map-side
+    trimmed top-1 as :func:`dedupe_by_key` (a row id breaks ties between
+    exact copies), and the other copies are found by an anti-join on that
+    id, so a key repeated many times never sits whole in one task.
     """
-    typed = coerce_types(raw).withColumn("reason", reject_reason())
-    complete = typed.where(F.col("reason").isNull()).drop("reason")
-    ranked = complete.withColumn(
-        "reason",
-        F.when(survivor_rank(complete.columns) > 1, F.lit("duplicate")).otherwise(
-            F.lit(None).cast("string")
-        ),
+    typed = coerce_types(raw).withColumn("_row", F.monotonically_increasing_id())
+    typed = typed.withColumn("reason", reject_reason())
+    complete = typed.where(F.col("reason").isNull())
+    order = survivor_order([c for c in complete.columns if c not in ("reason", "_row")]) + [F.col("_row").asc()]
+    survivors = (
+        complete.select(KEY, "_row", *[c for c in complete.columns if c not in (KEY, "_row", "reason")])
+        .withColumn("_rank", F.row_number().over(Window.partitionBy(KEY).orderBy(*order)))
+        .where(F.col("_rank") == 1)
+        .select("_row")
     )
-    return typed.where(F.col("reason").isNotNull()).unionByName(ranked)
+    duplicates = complete.join(survivors, "_row", "left_anti").withColumn("reason", F.lit("duplicate"))
+    return typed.where(F.col("reason").isNotNull()).unionByName(duplicates).drop("_row")
 
 
 def cleaning_rejects(raw: DataFrame) -> DataFrame:
     """Per file and reason, how many landed rows cleaning does not keep."""
     return (
-        label_rejects(raw)
-        .where(F.col("reason").isNotNull())
+        rejected_rows(raw)
         .groupBy("file_path", "reason")
         .agg(F.count(F.lit(1)).alias("rejected_rows"))
     )

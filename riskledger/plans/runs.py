@@ -103,7 +103,7 @@ def clean_transactions(spark: SparkSession, root: str) -> DataFrame:
 def cleaning_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Rejected landed rows are written with their reason to a quarantine folder; the summary is read from it."""
     quarantine = fresh_folder(spark, "quarantine-rows")
-    rejected = cleaning.label_rejects(landed(spark, root)).where(F.col("reason").isNotNull())
+    rejected = cleaning.rejected_rows(landed(spark, root))
     rejected.write.mode("overwrite").partitionBy("reason").parquet(quarantine)
     back = spark.read.parquet(quarantine)
     return back.groupBy("file_path", "reason").agg(F.count(F.lit(1)).alias("rejected_rows"))

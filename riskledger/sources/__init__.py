@@ -1 +1 @@
-"""sources"""
+"""Reading and writing raw landing files and the stored day-partitioned tables."""

@@ -1 +1 @@
-"""streaming"""
+"""Structured Streaming ingestion of newly landed transaction files."""

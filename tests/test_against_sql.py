@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from riskledger import reference_sql as ref
+from riskledger.plans import reference_sql as ref
 from riskledger.plans import runs
 from tests.conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
