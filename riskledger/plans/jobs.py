@@ -52,10 +52,14 @@ def _observed(obs: Observation) -> int:
 
 
 def stage_table(spark: SparkSession, df: DataFrame, work_root: str, label: str, schema=CLEANED_SCHEMA) -> tuple[DataFrame, int]:
-    """Write ``df`` as a day-partitioned table in a fresh work folder and read it back, with its row count."""
+    """Write ``df`` as a Parquet table in a fresh work folder and read it back, with its row count.
+
+    The staged table cuts lineage; it is read whole, so it is not partitioned
+    and each writing task makes one file.
+    """
     path = f"{work_root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
     counted, obs = _count_rows(df, label)
-    counted.write.mode("overwrite").partitionBy(DAY).parquet(path)
+    counted.write.mode("overwrite").parquet(path)
     return read_table(spark, path, schema), _observed(obs)
 
 
