@@ -15,6 +15,7 @@ def landed(spark, records, file_path="raw/transactions/year=2024/month=01/day=02
     return spark.createDataFrame(rows, LANDED_SCHEMA)
 
 
+# Made-up dirty records for the test: copies, bad amounts, bad times, missing keys.
 DIRTY = [
     {"transaction_id": "d1", "user_id": "u", "timestamp": "2024-01-01T10:00:00.000001", "amount": "10.5", "card_last4": "0042"},
     {"transaction_id": "d1", "user_id": "u", "timestamp": "2024-01-01T10:00:00.000001", "amount": "10.5", "card_last4": "0042"},

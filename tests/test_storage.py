@@ -19,6 +19,7 @@ def scratch() -> str:
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
 
+# Records built here are made up for the tests.
 def _record(tid, ts, amount="10.00", user="u1", **extra):
     rec = dict.fromkeys(RECORD_FIELDS)
     rec.update(transaction_id=tid, user_id=user, timestamp=ts, amount=amount, currency="USD", merchant="M0",
