@@ -111,7 +111,7 @@ def test_scan_raw_csv_quoting(spark):
     os.makedirs(folder)
     header = ",".join(RECORD_FIELDS)
     body = 't1,u1,2024-03-19T07:35:17.240216,58.22,USD,Orbitmart,"Chef, ""Head""", GB,GB,0042,10.0.0.1,d1,false\n'
-    body += "t2,u2,,,USD,,,,,,,,\n"
+    body += 't2,u2,,"",USD,,,,,,,,\n'
     with open(os.path.join(folder, "b.csv"), "w") as fh:
         fh.write(header + "\n" + body)
     rows = {r["transaction_id"]: r for r in raw.scan_raw_csv(spark, root).collect()}
