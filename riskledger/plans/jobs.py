@@ -23,7 +23,7 @@ from riskledger.config import DEFAULT_RULES, RuleConfig
 from riskledger.operators.clean import clean_transactions, dedupe_by_key
 from riskledger.operators.rules import score_transactions
 from riskledger.schema import CLEANED_COLUMNS, CLEANED_SCHEMA, DAY, SCORED_SCHEMA
-from riskledger.session import fresh_folder
+from riskledger.session import work_folder
 from riskledger.sources.tables import overwrite_days, read_table, scan_days, write_table
 
 
@@ -85,7 +85,9 @@ def clean_job(
     error fails the job.
     """
     report = report or LoadReport(batch="batch")
-    work_root = work_root or fresh_folder(spark, "clean-job")
+    if work_root is None:
+        with work_folder(spark, "clean-job") as work:
+            return clean_job(spark, batch, cleaned_root, work, files_per_day, report)
     staged, report.new_rows = stage_table(spark, clean_transactions(batch), work_root, "cleaned-batch")
     report.touched_days = days_in(staged)
     if not report.touched_days:
@@ -94,7 +96,7 @@ def clean_job(
     existing, existing_obs = _count_rows(scan_days(spark, cleaned_root, report.touched_days), "existing")
     # ``existing`` already holds only the touched days, so the union is deduplicated directly.
     merged, merged_obs = _count_rows(dedupe_by_key(existing.unionByName(staged.select(*CLEANED_COLUMNS))), "merged")
-    overwrite_days(merged.select(*CLEANED_COLUMNS), cleaned_root, files_per_day)
+    overwrite_days(merged.select(*CLEANED_COLUMNS), cleaned_root, files_per_day, report.touched_days)
     report.existing_rows = _observed(existing_obs)
     report.merged_rows = _observed(merged_obs)
     report.cleaned = "succeeded"
@@ -120,7 +122,7 @@ def score_job(
     dated = [d for d in days if d is not None]
     if dated:
         fresh, obs = _count_rows(score_transactions(scan_days(spark, cleaned_root, dated), rules), "scored")
-        overwrite_days(fresh, scored_root, files_per_day)
+        overwrite_days(fresh, scored_root, files_per_day, dated)
         report.scored_rows = _observed(obs)
     report.scored = "succeeded"
     return report
@@ -135,13 +137,15 @@ def run_load(
     work_root: str | None = None,
     rules: RuleConfig = DEFAULT_RULES,
     files_per_day: int = 1,
+    report: LoadReport | None = None,
 ) -> LoadReport:
     """One load: the clean job, then, only if it succeeded, the score job for the touched days.
 
     Failures are recorded in the report and raised, so a caller that retries
-    (such as a restarted stream) runs the load again.
+    (such as a restarted stream) runs the load again. A caller that passes its
+    own ``report`` still has it after a failure.
     """
-    report = LoadReport(batch=name)
+    report = report or LoadReport(batch=name)
     try:
         clean_job(spark, batch, cleaned_root, work_root, files_per_day, report)
     except Exception as err:
@@ -221,7 +225,9 @@ def load_files_in_order(
     one left; each load itself is a distributed job. Without a scored table
     only the clean job runs.
     """
-    work_root = work_root or fresh_folder(spark, "loads")
+    if work_root is None:
+        with work_folder(spark, "loads") as work:
+            return load_files_in_order(spark, landed, cleaned_root, scored_root, work, rules)
     reports = []
     for path in files_in_arrival_order(landed):
         batch = landed.where(F.col("file_path") == path)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,12 +26,16 @@ def shared_root(spark: SparkSession) -> str:
 
     Jobs keep staging tables, quarantine output and stream checkpoints below
     it, so they survive the loss of any executor. When the session names no
-    such folder (a local run), a fresh one is made and set for the session.
+    such folder, a local run makes a fresh one and sets it for the session; on
+    a cluster that is an error, as its machines don't see each other's disks.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = tempfile.mkdtemp(prefix="riskledger-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
@@ -39,3 +45,14 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder below the shared root for one run of one job."""
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def work_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A fresh folder for the staging tables of one job, removed with them when the job ends."""
+    folder = fresh_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

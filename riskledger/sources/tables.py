@@ -8,10 +8,11 @@ rewrite never erases them by accident.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -89,11 +90,16 @@ def compact_days(df: DataFrame, files_per_day: int = 1) -> DataFrame:
     return df.repartition(F.col(DAY), bucket)
 
 
-def overwrite_days(df: DataFrame, root: str, files_per_day: int = 1) -> None:
+def overwrite_days(df: DataFrame, root: str, files_per_day: int = 1, days: Iterable[dt.date | None] = ()) -> None:
     """Replace exactly the day partitions present in ``df``; every other stored day keeps its files.
 
-    A null day in ``df`` replaces the stored undated rows.
+    A null day in ``df`` replaces the stored undated rows. ``days`` names days that ``df`` stands for in
+    full: those without a row in it are emptied, so rows that moved to another day don't stay behind.
     """
+    days = list(days)
+    seen = Observation(f"days_{uuid.uuid4().hex[:8]}")
+    if days:
+        df = df.observe(seen, *[F.count(F.when(F.col(DAY).eqNullSafe(F.lit(d).cast("date")), 1)).alias(f"d{i}") for i, d in enumerate(days)])
     (
         compact_days(df, files_per_day)
         .write.mode("overwrite")
@@ -101,6 +107,17 @@ def overwrite_days(df: DataFrame, root: str, files_per_day: int = 1) -> None:
         .partitionBy(DAY)
         .parquet(root)
     )
+    rows = seen.get if days else {}
+    _empty_days(df, root, [d for i, d in enumerate(days) if not rows.get(f"d{i}")])
+
+
+def _empty_days(df: DataFrame, root: str, days: list[dt.date | None]) -> None:
+    """Overwrite the stored partitions of these days with no rows."""
+    spark = df.sparkSession
+    for day in days:
+        folder = f"{root.rstrip('/')}/{DAY}={day or '__HIVE_DEFAULT_PARTITION__'}"
+        if path_exists(spark, folder):
+            empty_table(spark, df.drop(DAY).schema).write.mode("overwrite").parquet(folder)
 
 
 def write_table(df: DataFrame, root: str, files_per_day: int = 1) -> None:

@@ -5,12 +5,17 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from types import SimpleNamespace
 
 import pyspark.sql.functions as F
+import pytest
 
 from riskledger.operators.clean import clean_transactions
+from riskledger.operators.merge import merge_scored
+from riskledger.operators.rules import score_transactions
 from riskledger.plans import jobs
 from riskledger.schema import CLEANED_SCHEMA, LANDED_SCHEMA, RECORD_FIELDS, SCORED_SCHEMA
+from riskledger.session import shared_root
 from riskledger.sources import raw, tables
 from riskledger.streaming.ingest import IngestTargets, read_reports, run_until_caught_up
 
@@ -169,3 +174,106 @@ def test_stream_restart_gives_same_tables(spark):
     assert alerts.count() == alerts.select("transaction_id").distinct().count()
     flagged = scored.where(F.col("is_flagged_fraud")).count()
     assert alerts.count() == flagged
+
+
+def test_stream_loads_old_and_deeper_files(spark):
+    base = scratch()
+    day = os.path.join(base, "landing/raw/transactions/year=2024/month=01/day=05")
+    _write_json_file(f"{day}/new.json", [_record("a", "2024-01-05T10:00:00")])
+    targets = IngestTargets(f"{base}/c", f"{base}/s")
+    run_until_caught_up(spark, f"{base}/landing", targets, f"{base}/ckpt")
+    _write_json_file(f"{day}/old.json", [_record("b", "2024-01-05T11:00:00")])
+    month_ago = os.path.getmtime(f"{day}/new.json") - 30 * 86_400
+    os.utime(f"{day}/old.json", (month_ago, month_ago))
+    _write_json_file(f"{day}/hour=10/deep.json", [_record("c", "2024-01-05T12:00:00")])
+    run_until_caught_up(spark, f"{base}/landing", targets, f"{base}/ckpt")
+    assert {r["transaction_id"] for r in tables.read_table(spark, targets.cleaned_root).collect()} == {"a", "b", "c"}
+
+
+MOVED = [
+    [_record("A", "2024-01-05T10:00:00"), _record("B", "2024-01-04T10:00:00")],
+    [_record("A", "2024-01-04T10:00:00"), _record("B", "2024-01-05T10:00:00")],
+]
+
+
+def days_of(spark, root, schema):
+    return sorted((r["transaction_id"], str(r["date_partition"])) for r in tables.read_table(spark, root, schema).collect())
+
+
+def test_rows_that_move_to_another_day_leave_the_old_one(spark):
+    base = scratch()
+    jobs.run_load(spark, landed(spark, MOVED[0], "f1"), f"{base}/c", f"{base}/s")
+    for _ in range(2):  # a replay changes nothing
+        report = jobs.run_load(spark, landed(spark, MOVED[1], "f2"), f"{base}/c", f"{base}/s")
+        want = [("A", "2024-01-04"), ("B", "2024-01-04")]
+        assert days_of(spark, f"{base}/c", CLEANED_SCHEMA) == days_of(spark, f"{base}/s", SCORED_SCHEMA) == want
+        assert report.merged_rows == report.scored_rows == 2
+
+
+def test_stream_empties_days_and_undated_rows(spark):
+    base = scratch()
+    targets = IngestTargets(f"{base}/c", f"{base}/s", f"{base}/sum")
+    loads = [[*MOVED[0], _record("C", None), _record("D", "2024-01-05T09:00:00")], [*MOVED[1], _record("C", "2024-01-05T08:00:00"), _record("D", None)]]
+    for i, records in enumerate(loads):
+        _write_json_file(f"{base}/landing/raw/transactions/year=2024/month=01/day=05/b{i}.json", records)
+        run_until_caught_up(spark, f"{base}/landing", targets, f"{base}/ckpt")
+    cleaned = days_of(spark, targets.cleaned_root, CLEANED_SCHEMA)
+    # D has no time in the second load, so its stored copy survives; C was undated and moves to the fifth.
+    assert cleaned == [("A", "2024-01-04"), ("B", "2024-01-04"), ("C", "2024-01-05"), ("D", "2024-01-05")]
+    summary = tables.read_table(spark, targets.summary_root, spark.read.parquet(targets.summary_root).schema)
+    assert {str(r["date_partition"]): r["total_txns"] for r in summary.collect()} == {d: sum(x[1] == d for x in cleaned) for d in {x[1] for x in cleaned}}
+
+
+def test_failed_load_leaves_a_report_and_no_staging_tables(spark):
+    base = scratch()
+    before = set(os.listdir(shared_root(spark)))
+    _write_json_file(f"{base}/landing/raw/transactions/year=2024/month=01/day=05/b.json", MOVED[0])
+    os.makedirs(f"{base}/s")
+    with open(f"{base}/s/part-0.parquet", "w") as fh:
+        fh.write("not a table")
+    with open(f"{base}/c", "w") as fh:
+        fh.write("a file where the cleaned table should be")
+    targets = IngestTargets(f"{base}/c", f"{base}/s", reports_root=f"{base}/rep")
+    with pytest.raises(Exception):
+        run_until_caught_up(spark, f"{base}/landing", targets, f"{base}/ckpt")
+    report = read_reports(spark, targets.reports_root).first()
+    assert (report["cleaned"], report["scored"]) == ("failed", "not_run") and report["error"]
+    assert not [d for d in set(os.listdir(shared_root(spark))) - before if d.startswith("ingest-epoch")]
+
+
+def test_cluster_without_shared_folder_is_an_error():
+    session = SimpleNamespace(conf=SimpleNamespace(get=lambda *_: None), sparkContext=SimpleNamespace(master="spark://host:7077", getCheckpointDir=lambda: None))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_root(session)
+
+
+def test_numbers_and_file_names_stay_as_written(spark):
+    root = scratch()
+    folder = os.path.join(root, "a b/raw/transactions/year=2024/month=03/day=19")
+    os.makedirs(folder)
+    amounts = ["250.00", "1.5e3", "10000000.5", "0.12345678901234567890", "-3", '"7.10"', "null"]
+    with open(os.path.join(folder, "batch 1+2.json"), "w") as fh:
+        fh.writelines(f'{{"transaction_id": "{i}", "merchant": ",\\"amount\\": 9,", "amount" : {a}, "card_last4":42}}\n' for i, a in enumerate(amounts))
+    rows = sorted(raw.scan_raw_json(spark, f"{root}/a b").collect(), key=lambda r: r["transaction_id"])
+    assert [r["amount"] for r in rows] == [*amounts[:5], "7.10", None]
+    assert {r["file_path"] for r in rows} == {"raw/transactions/year=2024/month=03/day=19/batch 1+2.json"}
+    assert {(r["card_last4"], r["merchant"]) for r in rows} == {("42", ',"amount": 9,')}
+
+
+def test_csv_with_another_header_fails(spark):
+    root = scratch()
+    folder = os.path.join(root, "raw/transactions/year=2024/month=03/day=19")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "b.csv"), "w") as fh:
+        fh.write(",".join(reversed(RECORD_FIELDS)) + "\n" + ",".join("x" * len(RECORD_FIELDS)) + "\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        raw.scan_raw_csv(spark, root).collect()
+
+
+def test_merge_scored_prefers_fresh_rows_of_any_day(spark):
+    stored = score_transactions(clean_transactions(landed(spark, [
+        _record("a", "2024-01-04T10:00:00", "1.00"), _record("b", "2024-01-04T11:00:00"), _record("c", "2024-01-05T10:00:00", "2.00"), _record("d", "2024-01-06T10:00:00"),
+    ], "f1")))
+    fresh = score_transactions(clean_transactions(landed(spark, [_record("a", "2024-01-04T09:00:00", "9.00"), _record("c", "2024-01-04T12:00:00", "8.00")], "f2")))
+    got = sorted((r["transaction_id"], str(r["date_partition"]), r["amount"]) for r in merge_scored(stored, fresh).collect())
+    assert got == [("a", "2024-01-04", 9.0), ("b", "2024-01-04", 10.0), ("c", "2024-01-04", 8.0)]
