@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskledger.functions.money import MONEY_TYPE
+from riskledger.functions.money import large_money, money, total_2dp
 from riskledger.schema import DAY
 
 
@@ -23,7 +23,8 @@ def velocity_bursts(dated: DataFrame, gap_seconds: int = 600, min_rows: int = 6)
         .groupBy(*keys, "_sec")
         .agg(
             F.count(F.lit(1)).alias("_n"),
-            F.sum(F.col("amount").cast(MONEY_TYPE)).alias("_amount"),
+            F.sum(money("amount")).alias("_amount"),
+            F.sum(large_money("amount")).alias("_large"),
             F.min("timestamp").alias("_first"),
             F.max("timestamp").alias("_last"),
         )
@@ -38,7 +39,7 @@ def velocity_bursts(dated: DataFrame, gap_seconds: int = 600, min_rows: int = 6)
             F.min("_first").alias("burst_start"),
             F.max("_last").alias("burst_end"),
             F.sum("_n").cast("long").alias("txns"),
-            F.round(F.sum("_amount"), 2).cast("double").alias("total_amount"),
+            total_2dp(F.sum("_amount"), F.sum("_large")).alias("total_amount"),
         )
         .where(F.col("txns") >= min_rows)
         .select(*keys, "burst_start", "burst_end", "txns", "total_amount")
