@@ -121,23 +121,20 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     """Every landed row cleaning does not keep, with its reason.
 
     Complete rows that are not the survivor of their key are duplicates,
-    exact copies included. The survivor is found with the same map-side
-    trimmed top-1 as :func:`dedupe_by_key` (a row id breaks ties between
-    exact copies), and the other copies are found by an anti-join on that
-    id, so a key repeated many times never sits whole in one task.
+    exact copies included. Exact copies are first counted, in every map task
+    before the shuffle; one copy of each key's surviving row is then taken off
+    its count. So the result depends on the rows alone, not on how they are
+    laid out, and a key repeated many times never sits whole in one task.
     """
-    typed = coerce_types(raw).withColumn("_row", F.monotonically_increasing_id())
-    typed = typed.withColumn("reason", reject_reason())
-    complete = typed.where(F.col("reason").isNull())
-    order = survivor_order([c for c in complete.columns if c not in ("reason", "_row")]) + [F.col("_row").asc()]
-    survivors = (
-        complete.select(KEY, "_row", *[c for c in complete.columns if c not in (KEY, "_row", "reason")])
-        .withColumn("_rank", F.row_number().over(Window.partitionBy(KEY).orderBy(*order)))
-        .where(F.col("_rank") == 1)
-        .select("_row")
-    )
-    duplicates = complete.join(survivors, "_row", "left_anti").withColumn("reason", F.lit("duplicate"))
-    return typed.where(F.col("reason").isNotNull()).unionByName(duplicates).drop("_row")
+    typed = coerce_types(raw)
+    columns = typed.columns
+    incomplete = typed.withColumn("reason", reject_reason()).where(F.col("reason").isNotNull())
+    copies = typed.where(reject_reason().isNull()).groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    whole_row = F.struct(*columns).alias("_row")
+    survivors = dedupe_by_key(copies.select(*columns)).select(whole_row, F.lit(1).alias("_kept"))
+    left_over = copies.select("*", whole_row).join(survivors, "_row", "left").withColumn("_copies", F.col("_copies") - F.coalesce("_kept", F.lit(0)))
+    duplicates = left_over.where("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+    return incomplete.unionByName(duplicates.select(*columns, F.lit("duplicate").alias("reason")))
 
 
 def cleaning_rejects(raw: DataFrame) -> DataFrame:
@@ -147,4 +144,3 @@ def cleaning_rejects(raw: DataFrame) -> DataFrame:
         .groupBy("file_path", "reason")
         .agg(F.count(F.lit(1)).alias("rejected_rows"))
     )
-

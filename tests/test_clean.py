@@ -68,3 +68,15 @@ def test_rejects_account_for_every_row(spark):
     assert rejects[("b1.json", "missing_transaction_id")] == 1
     assert rejects[("b1.json", "missing_user_id")] == 1
     assert rejects[("b1.json", "bad_amount")] == 2
+
+
+def test_rejects_do_not_depend_on_the_layout(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from riskledger.operators.clean import clean_transactions, rejected_rows
+    from riskledger.schema import LANDED_SCHEMA
+
+    raw = spark.read.schema(LANDED_SCHEMA).parquet(f"{sf001}/txn_landed.parquet")
+    raw = raw.unionByName(raw.limit(50)).repartition(7)
+    want = raw.count() - clean_transactions(raw).count()
+    assert rejected_rows(raw).count() == rejected_rows(raw.repartition(3, F.rand())).count() == want
