@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskledger.operators.clean import dedupe_by_key
 from riskledger.schema import CLEANED_COLUMNS, DAY, KEY
+from riskledger.sources.tables import day_predicate
 
 
 def touched_days(df: DataFrame) -> DataFrame:
@@ -17,11 +18,11 @@ def touched_days(df: DataFrame) -> DataFrame:
 def on_days_of(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Stored rows whose day occurs in ``incoming``, null matching null.
 
-    A semi-join against the incoming days; adaptive execution broadcasts the
-    day list once its runtime size is known to be small.
+    The days are collected (one value per calendar day), so that the filter
+    reaches the stored table's partitions. Stage ``incoming`` first if it is
+    costly to compute.
     """
-    days = touched_days(incoming).withColumnRenamed(DAY, "_day")
-    return stored.join(days, stored[DAY].eqNullSafe(days["_day"]), "left_semi")
+    return stored.where(day_predicate(r[DAY] for r in touched_days(incoming).collect()))
 
 
 def merge_cleaned(existing: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -284,7 +284,9 @@ def rescore_all_days(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_scored(spark: SparkSession, root: str) -> DataFrame:
-    return merging.merge_scored(rescore_all_days(spark, root), scored(spark, root)).select(*SCORED_SCHEMA.fieldNames())
+    """The fresh scores are staged first, so that scoring runs once for the merge."""
+    fresh, _ = jobs.stage_table(spark, scored(spark, root), fresh_folder(spark, "fresh-scores"), "scored", SCORED_SCHEMA)
+    return merging.merge_scored(rescore_all_days(spark, root), fresh).select(*SCORED_SCHEMA.fieldNames())
 
 
 def rebuild_from_raw(spark: SparkSession, root: str) -> DataFrame:
