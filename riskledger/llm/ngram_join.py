@@ -18,41 +18,79 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskledger.llm.components import connected_components
-from riskledger.llm.rows import ascii_words, map_rows, staged
+from riskledger.llm.rows import map_rows, staged
 
 SHINGLE_WORDS = 5
 #: Linked when 100 times the intersection reaches this many times the union.
 PERCENT = 80
 #: A shingle is common when more than this share of all documents has it (and at least twenty).
 COMMON_SHARE = 1 / 2000
-_REMEMBERED_WORDS = 1_000_000
 _TILE_ROWS = 1000
 #: Ids up to this number are sent to every task to pick out rows; more are joined by a shuffle.
 _SENT_IDS = 4_000_000
-_WORD_NAMES: dict[bytes, int] = {}
-_POWERS = np.array([pow(0x9E3779B97F4A7C15, i, 1 << 64) for i in range(SHINGLE_WORDS)], np.uint64)
-
-
-def shingles(text: str | None) -> np.ndarray:
-    """The sorted 64-bit names of a text's distinct shingles; a shorter text is one shingle, an empty one has none."""
-    words = ascii_words(text)
-    if not words:
-        return np.zeros(0, np.uint64)
-    if new := set(words).difference(_WORD_NAMES):
-        if len(_WORD_NAMES) + len(new) > _REMEMBERED_WORDS:
-            _WORD_NAMES.clear()
-            new = set(words)
-        for w in new:
-            _WORD_NAMES[w] = int.from_bytes(blake2b(w, digest_size=8).digest(), "little")
-    names = np.fromiter(map(_WORD_NAMES.__getitem__, words), np.uint64, len(words))
-    count = max(1, len(names) - SHINGLE_WORDS + 1)
-    joined = np.zeros(count, np.uint64)
-    for i in range(min(SHINGLE_WORDS, len(names))):
-        joined += names[i : i + count] * _POWERS[i]
-    joined ^= joined >> np.uint64(32)
-    joined *= np.uint64(0xD6E8FEB86659FD93)
-    joined ^= joined >> np.uint64(32)
-    return np.unique(joined + np.uint64(min(len(names), SHINGLE_WORDS)))
+_BYTES_AT_ONCE = 1 << 20
+_BLANK = np.isin(np.arange(256), [*b" \t\n\v\f\r"])
+_RANDOM = np.random.default_rng(20240301)
+#: A random number for each byte, the same for both cases of A-Z and 0 for blanks.
+_BYTE_NAMES = np.where(_BLANK, 0, _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64))
+_BYTE_NAMES[65:91] = _BYTE_NAMES[97:123]
+_BASE = 0x9E3779B97F4A7C17
+_WORD_FACTORS = _RANDOM.integers(1, 1 << 63, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    found = np.full(n, base, np.uint64)
+    found[0] = 1
+    return np.multiply.accumulate(found)
+
+
+_UP, _DOWN = _powers(_BASE, _BYTES_AT_ONCE), _powers(pow(_BASE, -1, 1 << 64), _BYTES_AT_ONCE)
+
+
+def _mix(x: np.ndarray) -> np.ndarray:
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return x ^ (x >> np.uint64(32))
+
+
+def _word_names(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word begins and its 64-bit name, a polynomial in its bytes; the text ends with a blank."""
+    codes = np.frombuffer(text, np.uint8)
+    up, down = (_UP, _DOWN) if len(codes) <= len(_UP) else (_powers(_BASE, len(codes)), _powers(pow(_BASE, -1, 1 << 64), len(codes)))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_NAMES[codes] * up[: len(codes)])])
+    edges = np.flatnonzero(np.diff(_BLANK[codes], prepend=True))
+    starts, ends = edges[::2], edges[1::2]
+    return starts, _mix((sums[ends] - sums[starts]) * down[starts])
+
+
+def shingle_sets(texts: list[str | None]) -> Iterator[np.ndarray]:
+    """For each text, the sorted 64-bit names of its distinct shingles; a shorter text is one shingle, an empty one has none."""
+    raw, size = [], 0
+    for text in texts:
+        raw.append((text or "").encode() + b" ")
+        size += len(raw[-1])
+        if size >= _BYTES_AT_ONCE // 2:
+            yield from _sets_of(raw)
+            raw, size = [], 0
+    if raw:
+        yield from _sets_of(raw)
+
+
+def _sets_of(raw: list[bytes]) -> Iterator[np.ndarray]:
+    starts, names = _word_names(b"".join(raw))
+    ends = np.searchsorted(starts, np.cumsum([len(r) for r in raw]))
+    padded = np.concatenate([names, np.zeros(SHINGLE_WORDS, np.uint64)])
+    joined = _mix(sum(padded[i : i + len(names)] * f for i, f in enumerate(_WORD_FACTORS)))
+    at = 0
+    for end in ends.tolist():
+        if end - at >= SHINGLE_WORDS:
+            found = np.sort(joined[at : end - SHINGLE_WORDS + 1])
+            yield found[np.concatenate([[True], found[1:] != found[:-1]])]
+        elif end > at:
+            yield _mix((names[at:end] * _WORD_FACTORS[: end - at]).sum(keepdims=True) + np.uint64(end - at))
+        else:
+            yield np.zeros(0, np.uint64)
+        at = end
 
 
 def prefix_size(n: int) -> int:
@@ -60,6 +98,10 @@ def prefix_size(n: int) -> int:
     return n - -(-PERCENT * n // 100) + 1
 
 
+def content_name(names: np.ndarray) -> int:
+    return int.from_bytes(blake2b(names.tobytes(), digest_size=8).digest(), "little", signed=True)
+
+
 def linked(common: int, n: int, m: int) -> bool:
     return 100 * common >= PERCENT * (n + m - common)
 
@@ -91,9 +133,9 @@ def _common_shingles(docs: DataFrame, share: float) -> np.ndarray:
 
         held, size = [], 0
         for batch in batches:
-            for text in batch.column(0):
-                held.append(shingles(text.as_py()))
-                size += len(held[-1])
+            for names in shingle_sets(batch.column(0).to_pylist()):
+                held.append(names)
+                size += len(names)
                 if size > 4_000_000:
                     yield flush()
                     held, size = [], 0
@@ -107,100 +149,121 @@ def _common_shingles(docs: DataFrame, share: float) -> np.ndarray:
 
 
 def _described(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """Each document's set: its size, a name for its content, and the prefix where the task hasn't given that set's yet."""
+    """Each document's set: its size, a name for its content, and prefix and bitmap where the task hasn't given that set's yet."""
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def make():
         last, given = shared.value, set()
 
         def on_slice(rows):
-            for doc_id, text in zip(rows["doc_id"], rows["text"]):
-                names = shingles(text)
+            for doc_id, names in zip(rows["doc_id"], shingle_sets(rows["text"])):
                 if not len(names):
-                    yield doc_id, 0, None, None
+                    yield doc_id, 0, None, None, None
                     continue
-                content = int.from_bytes(blake2b(names.tobytes(), digest_size=8).digest(), "little", signed=True)
-                prefix = None
+                size, content, prefix, bits = len(names), content_name(names), None, None
                 if content not in given:
                     given.add(content)
+                    bits = bitmap(names)
                     if len(last):
                         often = last[np.minimum(np.searchsorted(last, names), len(last) - 1)] == names
                         names = np.concatenate([names[~often], names[often]])
-                    prefix = names[: prefix_size(len(names))].view(np.int64)
-                yield doc_id, len(names), content, prefix
+                    prefix = names[: prefix_size(size)].view(np.int64)
+                yield doc_id, size, content, prefix, bits
 
         return on_slice
 
-    return map_rows(docs.select("doc_id", "text"), make, "doc_id long, n_shingles long, content long, prefix array<long>")
+    return map_rows(docs.select("doc_id", "text"), make, "doc_id long, n_shingles long, content long, prefix array<long>, bits binary")
 
 
-def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Size, bitmap and sorted shingles of the wanted contents (``content`` with one ``doc_id`` that has it)."""
+def _bounded(pairs: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """The pairs of contents (``a``, ``b``) that may be linked by their sizes and bitmaps."""
 
-    def make():
-        def on_slice(rows):
-            for content, text in zip(rows["content"], rows["text"]):
-                names = shingles(text)
-                yield content, len(names), bitmap(names), names.tobytes()
+    def check():
+        def on_slice(r):
+            for a, b, n, x, m, y in zip(r["a"], r["b"], r["n_a"], r["bits_a"], r["n_b"], r["bits_b"]):
+                if linked(overlap_bound(x, n, y, m), n, m):
+                    yield a, b
 
         return on_slice
 
-    if wanted.count() <= _SENT_IDS:
-        wanted = F.broadcast(wanted)
-    return map_rows(docs.select("doc_id", "text").join(wanted, "doc_id"), make, "content long, n long, bits binary, names binary")
-
+    side = lambda s: bitmaps.select(F.col("content").alias(s), F.col("n").alias(f"n_{s}"), F.col("bits").alias(f"bits_{s}"))
+    near = 100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b")
+    return map_rows(pairs.join(side("a"), "a").join(side("b"), "b").where(near), check, "a long, b long")
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs of contents (``a``, ``b``) that are linked: first by their bitmaps, then by their whole sets."""
 
-    def side(name: str, column: str) -> DataFrame:
-        return sets.select(F.col("content").alias(name), F.col("n").alias(f"n_{name}"), F.col(column).alias(f"of_{name}"))
+def _linked_pairs(pairs: DataFrame, docs: DataFrame, described: DataFrame) -> DataFrame:
+    """The pairs of contents (``a``, ``b``) that are linked, by the whole sets of a document that has each."""
+    contents = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
+    wanted = staged(described.select("doc_id", "content").join(contents, "content").groupBy("content").agg(F.min("doc_id").alias("doc_id")), "shingle-wanted")
 
-    def bounded():
-        def on_slice(r):
-            for a, b, n, x, m, y in zip(r["a"], r["b"], r["n_a"], r["of_a"], r["n_b"], r["of_b"]):
-                if linked(min(n, m), n, m) and linked(overlap_bound(x, n, y, m), n, m):
-                    yield a, b
+    def sets():
+        def on_slice(rows):
+            for content, names in zip(rows["content"], shingle_sets(rows["text"])):
+                if len(names) and content_name(names) == content:  # another text may have the same id
+                    yield content, names.tobytes()
 
         return on_slice
 
-    def exact():
+    def check():
         def on_slice(r):
-            for a, b, x, y in zip(r["a"], r["b"], r["of_a"], r["of_b"]):
+            for a, b, x, y in zip(r["a"], r["b"], r["names_a"], r["names_b"]):
                 x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
                 if linked(len(np.intersect1d(x, y, assume_unique=True)), len(x), len(y)):
                     yield a, b
 
         return on_slice
 
-    columns = ["a", "b", "n_a", "of_a", "n_b", "of_b"]
-    for check, column in ((bounded, "bits"), (exact, "names")):
-        pairs = map_rows(pairs.join(side("a", column), "a").join(side("b", column), "b").select(*columns), check, "a long, b long")
-    return pairs
+    chosen = F.broadcast(wanted) if wanted.count() <= _SENT_IDS else wanted
+    found = staged(map_rows(docs.join(chosen, "doc_id"), sets, "content long, names binary").dropDuplicates(["content"]), "shingle-sets")
+    side = lambda s: found.select(F.col("content").alias(s), F.col("names").alias(f"names_{s}"))
+    return map_rows(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "names_a", "names_b"), check, "a long, b long")
 
 
-def _tile_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
+def _tile_candidates(tile: list[tuple], nearest: bool) -> Iterator[tuple[int, int]]:
+    """Pairs of a tile's rows (content, component, set size, bitmap) in different components that may be linked.
+
+    With ``nearest``, only each row's most similar one, so that a large tile gives few pairs.
+    """
+    tile = sorted(tile, key=lambda row: len(row[3]))
+    content, component, n = (np.array([row[i] for row in tile], np.int64) for i in range(3))
+    best, best_of = np.zeros(len(tile)), np.full(len(tile), -1)
+    size, folded = 0, np.zeros((0, 0), np.uint64)
+    for i in range(len(tile) - 1):
+        if len(tile[i][3]) != size:
+            size, first = len(tile[i][3]), i
+            folded = np.stack([np.bitwise_or.reduce(np.frombuffer(row[3], np.uint64).reshape(-1, size // 8)) for row in tile[i:]])
+        differ = np.bitwise_count(folded[i - first] ^ folded[i - first + 1 :]).sum(1, dtype=np.int64)
+        total = n[i] + n[i + 1 :]
+        common = np.minimum((total - differ) // 2, np.minimum(n[i], n[i + 1 :]))
+        found = np.flatnonzero((100 * common >= PERCENT * (total - common)) & (component[i] != component[i + 1 :]))
+        if not nearest:
+            yield from ((min(content[i], content[j]), max(content[i], content[j])) for j in found + i + 1)
+        elif len(found):
+            likeness, others = (common / (total - common))[found], found + i + 1
+            if (most := likeness.max()) > best[i]:
+                best[i], best_of[i] = most, others[likeness.argmax()]
+            closer = likeness > best[others]
+            best[others[closer]], best_of[others[closer]] = likeness[closer], i
+    for i in np.flatnonzero(best_of >= 0):
+        yield min(content[i], content[best_of[i]]), max(content[i], content[best_of[i]])
+
+
+def _tile_pairs(members: DataFrame, bitmaps: DataFrame, nearest: bool) -> DataFrame:
     """Pairs of contents in different components that share a tile and may be linked by their bitmaps.
 
-    ``members`` holds ``shingle``, ``content``, ``component`` and ``size``, the rows of that shingle. A tile
-    takes one band of set sizes and the band below, as sizes further apart can't be similar. Large tiles
+    ``members`` holds ``tile``, ``content``, ``component`` and ``size``, the rows with that tile. It is split into
+    parts that take one band of set sizes and the band below, as sizes further apart can't be similar. Large tiles
     are cut into blocks, and each pair of blocks is compared on its own.
     """
     band = F.floor(F.log(F.col("n").cast("double")) / float(-np.log(PERCENT / 100)) + 1e-9).cast("int")
-    rows = members.join(sets.select("content", "n", "bits"), "content").withColumn("home", band)
+    rows = members.join(bitmaps, "content").withColumn("home", band)
     blocks = F.ceil(F.col("size") / _TILE_ROWS).cast("int")
     rows = rows.withColumn("block", F.pmod(F.xxhash64("content"), blocks).cast("int"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).withColumn("band", F.explode(F.array("home", F.col("home") + 1)))
-    keys = ["shingle", "band", "low", "high"]
-    rows = rows.select("shingle", "band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "content", "component", "n", "bits")
+    keys = ["tile", "band", "low", "high"]
+    rows = rows.select("tile", "band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "content", "component", "n", "bits")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def pairs(tile: list[tuple]) -> Iterator[tuple[int, int]]:
-            for i, (a, of_a, n, x) in enumerate(tile):
-                for b, of_b, m, y in tile[:i]:
-                    if of_a != of_b and linked(min(n, m), n, m) and linked(overlap_bound(x, n, y, m), n, m):
-                        yield min(a, b), max(a, b)
-
         def out(found: set[tuple[int, int]]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array([p[i] for p in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
@@ -209,13 +272,13 @@ def _tile_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
             columns = [c.to_pylist() for c in batch.columns]
             for at, row in zip(zip(*columns[:4]), zip(*columns[4:])):
                 if at != key:
-                    found.update(pairs(tile))
+                    found.update(_tile_candidates(tile, nearest))
                     key, tile = at, []
                 tile.append(row)
             if len(found) > 100_000:
                 yield out(found)
                 found = set()
-        found.update(pairs(tile))
+        found.update(_tile_candidates(tile, nearest))
         yield out(found)
 
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long").distinct()
@@ -231,19 +294,24 @@ def similar_groups(docs: DataFrame, common_share: float = COMMON_SHARE) -> DataF
     """
     docs = docs.select("doc_id", "text")
     described = staged(_described(docs, _common_shingles(docs, common_share)), "shingle-prefixes")
-    shown = described.where("prefix is not null").select(F.explode("prefix").alias("shingle"), "content").repartition("shingle")
-    tiles = shown.groupBy("shingle").agg(F.min("content").alias("lead"), F.max("content").alias("top"), F.count("*").alias("size")).where("lead < top").drop("top")
-    members = staged(shown.join(tiles, "shingle").distinct(), "shingle-tiles")
-    wanted = described.join(members.select("content").distinct(), "content").groupBy("content").agg(F.min("doc_id").alias("doc_id"))
-    sets = staged(_sets(docs, wanted), "shingle-sets").dropDuplicates(["content"])
+    given = described.where("prefix is not null")
+    bitmaps = staged(given.select("content", F.col("n_shingles").alias("n"), "bits").dropDuplicates(["content"]), "shingle-bitmaps")
+    shown = given.select(F.explode("prefix").alias("shingle"), "content").repartition("shingle").distinct()
+    tiles = shown.groupBy("shingle").agg(F.min("content").alias("lead"), F.count("*").alias("size"), F.bit_xor(F.xxhash64("content")).alias("names")).where("size > 1")
+    tiles = tiles.groupBy("lead", "size", "names").agg(F.min("shingle").alias("shingle")).drop("names")  # one of those with equal members
+    members = staged(shown.join(tiles, "shingle"), "shingle-tiles")
 
     to_lead = members.where("content != lead").select(F.col("lead").alias("a"), F.col("content").alias("b")).distinct()
-    links = staged(_verified(to_lead, sets), "shingle-links")
-    groups = connected_components(links)
-    placed = members.join(groups.withColumnRenamed("node", "content"), "content", "left").select("shingle", "content", "size", F.coalesce("component", "content").alias("component"))
-    open_tiles = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
-    more = _verified(_tile_pairs(placed.join(open_tiles, "shingle"), sets), sets)
-    groups = connected_components(links.union(more)).withColumnRenamed("node", "content")
+    links = staged(_linked_pairs(staged(_bounded(to_lead, bitmaps), "shingle-pairs"), docs, described), "shingle-links")
+    # Shingles with one lead mostly stand in the same texts, so they form one tile and a pair is compared once.
+    tiled = staged(members.where("size > 2").select(F.col("lead").alias("tile"), "content").distinct(), "shingle-tiles")
+    for nearest in (True, False):
+        groups = connected_components(links).withColumnRenamed("node", "content")
+        placed = tiled.join(groups, "content", "left").select("tile", "content", F.coalesce("component", "content").alias("component"))
+        open_tiles = placed.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size")).where("low < high").select("tile", "size")
+        more = staged(_tile_pairs(placed.join(open_tiles, "tile"), bitmaps, nearest), "shingle-pairs")
+        links = staged(links.union(_linked_pairs(more, docs, described)), "shingle-links")
+    groups = connected_components(links).withColumnRenamed("node", "content")
 
     rows = described.select("doc_id", "n_shingles", "content").join(groups, "content", "left").withColumn("component", F.coalesce("component", "content"))
     first = rows.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("first"))
