@@ -87,9 +87,10 @@ def delete_repeated_lines(docs: DataFrame, least_words: int = BLOCK_WORDS, ancho
     """
     kept = [c for c in docs.columns if c not in ("n_lines", "n_deleted")]
     split = F.split("text", _LINE_ENDS)
+    bare = lambda line: F.trim(line, F.lit(" \t\r\n"))
     words = lambda line: F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + F.when(F.length(line) > 0, 1).otherwise(0)
     key = F.struct("doc_id", F.xxhash64("text").alias("version"))
-    described = docs.where("text is not null").select(key.alias("doc"), F.transform(split, lambda x: F.struct(F.xxhash64(F.trim(x)).alias("line"), words(F.trim(x)).cast("int").alias("words"))).alias("lines")).distinct()
+    described = docs.where("text is not null").select(key.alias("doc"), F.transform(split, lambda x: F.struct(F.xxhash64(bare(x)).alias("line"), words(bare(x)).cast("int").alias("words"))).alias("lines")).distinct()
     described = staged(described.select("doc", F.col("lines.line").alias("lines"), F.col("lines.words").alias("words")), "document-lines")
     long = F.filter(F.arrays_zip("lines", "words"), lambda x: x["words"] >= anchor_words)
     anchors = described.select("doc", F.explode(F.array_distinct(F.transform(long, lambda x: x["lines"]))).alias("line")).repartition("line")
