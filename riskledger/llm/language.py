@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
 _LETTERS = re.compile(r"[^\W\d_]+")
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS = 200_000
 
 
 class SuffixAutomaton:

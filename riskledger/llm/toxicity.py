@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _WORDS = re.compile(r"[^\W\d_]+")
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS = 200_000
 #: Words averaged at once. Abusive words stand alone, so longer passages hide them.
 PASSAGE_WORDS = 3
 
