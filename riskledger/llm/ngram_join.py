@@ -107,10 +107,13 @@ def linked(common: int, n: int, m: int) -> bool:
 
 
 def bitmap(names: np.ndarray) -> bytes:
-    """A hashed bitmap of the power of two that gives each shingle two to four bits."""
-    bits = np.zeros(max(64, 1 << (2 * len(names) - 1).bit_length()), np.uint8)
-    bits[(names >> np.uint64(20)).astype(np.int64) & (len(bits) - 1)] = 1
-    return np.packbits(bits, bitorder="little").tobytes()
+    """A hashed bitmap of the power of two that gives each shingle two to four bits.
+
+    A bit tells whether an odd number of shingles falls on it, so those that two sets have in common cancel out.
+    """
+    size = max(64, 1 << (2 * len(names) - 1).bit_length())
+    fallen = np.bincount((names >> np.uint64(20)).astype(np.int64) & (size - 1), minlength=size)
+    return np.packbits((fallen & 1).astype(np.uint8), bitorder="little").tobytes()
 
 
 def overlap_bound(a: bytes, n: int, b: bytes, m: int) -> int:
@@ -118,7 +121,7 @@ def overlap_bound(a: bytes, n: int, b: bytes, m: int) -> int:
     x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
     if len(x) != len(y):
         short, long = sorted((x, y), key=len)
-        x, y = short, np.bitwise_or.reduce(long.reshape(-1, len(short)))
+        x, y = short, np.bitwise_xor.reduce(long.reshape(-1, len(short)))
     return (n + m - int(np.bitwise_count(x ^ y).sum())) // 2
 
 
@@ -231,7 +234,7 @@ def _tile_candidates(tile: list[tuple], nearest: bool) -> Iterator[tuple[int, in
     for i in range(len(tile) - 1):
         if len(tile[i][3]) != size:
             size, first = len(tile[i][3]), i
-            folded = np.stack([np.bitwise_or.reduce(np.frombuffer(row[3], np.uint64).reshape(-1, size // 8)) for row in tile[i:]])
+            folded = np.stack([np.bitwise_xor.reduce(np.frombuffer(row[3], np.uint64).reshape(-1, size // 8)) for row in tile[i:]])
         differ = np.bitwise_count(folded[i - first] ^ folded[i - first + 1 :]).sum(1, dtype=np.int64)
         total = n[i] + n[i + 1 :]
         common = np.minimum((total - differ) // 2, np.minimum(n[i], n[i + 1 :]))
