@@ -2,23 +2,33 @@
 
 Each language has a suffix automaton of labelled text. Parsing a text into the longest phrases that
 occur in that text needs few phrases in its own language and many in another. Phrases end at word
-ends, so a word has one phrase count per language wherever it stands, and is parsed once per worker.
+ends, so a word has one phrase count per language wherever it stands, and is parsed once for many texts.
 """
 
 from __future__ import annotations
 
 import math
 import re
+import sys
 from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskledger.llm.rows import span_names
+
 UNDETERMINED = "und"
 _LETTERS = re.compile(r"[^\W\d_]+")
-_REMEMBERED_WORDS = 200_000
+#: Longer runs of letters, as in languages without spaces, count as several words.
+_LONGEST_WORD = 64
+#: Texts are parsed together up to this length, each of their words once.
+_CHARS_AT_ONCE = 2_000_000
+_CHAR_NAMES = np.random.default_rng(20240302).integers(1, 1 << 63, 1 << 12, dtype=np.uint64)
 
 
 class SuffixAutomaton:
@@ -50,27 +60,51 @@ class SuffixAutomaton:
                         steps[p][c] = copy
                         p = link[p]
             last = new
-        codes = {c: i for i, c in enumerate(sorted(set(text)))}
-        self.codes, self.width = codes, len(codes)
-        self.next = {s * len(codes) + codes[c]: t for s, step in enumerate(steps) for c, t in step.items()}
+        alphabet = sorted(set(text))
+        codes = {c: i for i, c in enumerate(alphabet)}
+        #: The code of each character up to the alphabet's highest; -1 stands for one that isn't in the text.
+        self.codes = np.full(ord(max(alphabet, default=" ")) + 2, -1, np.int32)
+        self.codes[[ord(c) for c in alphabet]] = range(len(alphabet))
+        moves = sorted((s * len(codes) + codes[c], t) for s, step in enumerate(steps) for c, t in step.items())
+        kind = np.int32 if len(steps) * len(codes) < np.iinfo(np.int32).max else np.int64
+        #: Where each state goes by each code, sorted, with one more key behind the last.
+        self.keys = np.array([k for k, _ in moves] + [np.iinfo(kind).max], kind)
+        self.targets = np.array([t for _, t in moves] + [0], kind)
+        self.from_start = np.array([steps[0][c] for c in alphabet] + [0], kind)
         #: Bits that name one phrase: its place in the text.
         self.phrase_bits = math.log2(len(text) + 2)
 
-    def phrases(self, text: str) -> int:
-        """The number of longest-match phrases that make up the text; an unseen character is one by itself."""
-        state, count, codes, width, step = 0, 0, self.codes, self.width, self.next
-        for c in text:
-            code = codes.get(c)
-            if code is None:
-                count += 1 + (state > 0)
-                state = 0
-                continue
-            to = step.get(state * width + code)
-            if to is None:
-                count += 1
-                to = step[code]
-            state = to
-        return count + (state > 0)
+    def phrases(self, chars: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The number of longest-match phrases that make up each word; an unseen character is one by itself.
+
+        ``chars`` holds the code points of all words, one after the other. All words are followed at once,
+        one character at a time, the longest ones first.
+        """
+        codes = self.codes[np.minimum(chars, len(self.codes) - 1)]
+        order = np.argsort(-sizes, kind="stable")
+        starts, width = (np.cumsum(sizes) - sizes)[order], len(self.from_start) - 1
+        longer = len(sizes) - np.cumsum(np.bincount(sizes, minlength=1))
+        state, count = np.zeros(len(sizes), self.keys.dtype), np.zeros(len(sizes), np.int64)
+        for at, n in enumerate(longer[:-1]):
+            code, now = codes[starts[:n] + at], state[:n]
+            key = now * width + code
+            move = np.searchsorted(self.keys, key)
+            follows = (self.keys[move] == key) & (code >= 0)
+            count[:n] += ~follows
+            count[:n] += (code < 0) & (now > 0)
+            state[:n] = np.where(follows, self.targets[move], self.from_start[code])
+        found = np.empty_like(count)
+        found[order] = count + (state > 0)
+        return found
+
+
+@cache
+def _is_letter() -> np.ndarray:
+    """For every code point, whether it is a letter."""
+    table = np.zeros(sys.maxunicode + 1, bool)
+    for run in _LETTERS.finditer("".join(map(chr, range(len(table))))):
+        table[run.start() : run.end()] = True
+    return table
 
 
 def _marked(words: list[str]) -> str:
@@ -90,31 +124,58 @@ class LanguageModel:
         self.languages = sorted(words)
         self.automata = [SuffixAutomaton(_marked(words[x])) for x in self.languages]
         self.bits = np.array([a.phrase_bits for a in self.automata])
-        self.place: dict[str, int] = {}
-        self.counts = np.zeros((1024, len(self.languages)), np.uint16)
-
-    def _learn(self, words: set[str]) -> None:
-        if (need := len(self.place) + len(words)) > len(self.counts):
-            self.counts = np.concatenate([self.counts, np.zeros((need, len(self.languages)), np.uint16)])
-        for word in words:
-            at = self.place[word] = len(self.place)
-            self.counts[at] = [min(a.phrases(f" {word} "), 65535) for a in self.automata]
-
-    def predict(self, text: str | None) -> tuple[str, float, float]:
-        """The language, its share of the likelihood, and the bits per letter that it needs."""
-        words = _LETTERS.findall((text or "").lower())
-        if not words or not self.languages:
-            return UNDETERMINED, 0.0, 0.0
-        if new := set(words).difference(self.place):
-            if len(self.place) + len(new) > _REMEMBERED_WORDS:
-                self.place.clear()
-                new = set(words)
-            self._learn(new)
-        at = np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))
-        bits = self.counts[at].sum(0, dtype=np.int64) * self.bits
-        best = int(np.argmin(bits))
-        share = 1 / np.exp2(np.clip(bits[best] - bits, -1000, 0)).sum()
-        return self.languages[best], float(share), float(bits[best] / sum(map(len, words)))
+
+    def predict(self, texts: Iterable[str | None]) -> Iterator[tuple[str, float, float]]:
+        """For each text, the language, its share of the likelihood, and the bits per letter that it needs."""
+        group, size = [], 0
+        for text in texts:
+            group.append((text or "").lower() + " ")
+            size += len(group[-1])
+            if size >= _CHARS_AT_ONCE:
+                yield from self._predict(group)
+                group, size = [], 0
+        yield from self._predict(group)
+
+    def _predict(self, group: list[str]) -> Iterator[tuple[str, float, float]]:
+        chars = np.frombuffer("".join(group).encode("utf-32-le"), np.uint32)
+        edges = np.flatnonzero(np.diff(_is_letter()[chars], prepend=False))
+        starts, sizes = _cut(edges[::2], edges[1::2] - edges[::2])
+        of_text = np.searchsorted(starts, np.cumsum([0, *map(len, group)]))
+        counts = self._phrases(chars, starts, sizes)
+        for at, end in pairwise(of_text):
+            if at == end or not self.languages:
+                yield UNDETERMINED, 0.0, 0.0
+                continue
+            bits = counts[at:end].sum(0) * self.bits
+            best = int(np.argmin(bits))
+            share = 1 / np.exp2(np.clip(bits[best] - bits, -1000, 0)).sum()
+            yield self.languages[best], float(share), float(bits[best] / sizes[at:end].sum())
+
+    def _phrases(self, chars: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The phrases of each word in each language; equal words are parsed once, with a space on either side."""
+        if not len(starts) or not self.languages:
+            return np.zeros((len(starts), 0), np.int64)
+        names = span_names(_CHAR_NAMES[chars % len(_CHAR_NAMES)] + chars, starts, starts + sizes)
+        _, first, place = np.unique(names, return_index=True, return_inverse=True)
+        # In alphabetical order, words that begin alike are next to each other and look up the same moves.
+        alike = sum(chars[np.minimum(starts[first] + i, len(chars) - 1)].astype(np.uint64) << np.uint64(48 - 16 * i) for i in range(4))
+        order = np.argsort(alike)
+        first = first[order]
+        marked = sizes[first] + 2
+        ends = np.cumsum(marked)
+        at = np.arange(ends[-1]) + np.repeat(starts[first] - 1 - (ends - marked), marked)
+        words = chars[np.minimum(at, len(chars) - 1)]
+        words[ends - 1] = words[ends - marked] = ord(" ")
+        counts = np.empty((len(first), len(self.automata)), np.int64)
+        counts[order] = np.stack([a.phrases(words, marked) for a in self.automata], 1)
+        return counts[place]
+
+
+def _cut(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same runs of letters, cut where they are longer than a word may be."""
+    parts = -(-sizes // _LONGEST_WORD)
+    before = (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)) * _LONGEST_WORD
+    return np.repeat(starts, parts) + before, np.minimum(np.repeat(sizes, parts) - before, _LONGEST_WORD)
 
 
 def labelled_sample(docs: DataFrame, docs_per_language: int, chars_per_document: int) -> DataFrame:
@@ -146,6 +207,6 @@ def identify_language(docs: DataFrame, model: LanguageModel, column: str = "lang
 
     @F.pandas_udf("lang_pred string, score double, bits_per_letter double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(shared.value.predict, texts), columns=["lang_pred", "score", "bits_per_letter"])
+        return pd.DataFrame(shared.value.predict(texts), columns=["lang_pred", "score", "bits_per_letter"])
 
     return docs.withColumn(column, predict("text"))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskledger.llm.components import connected_components
-from riskledger.llm.rows import map_rows, staged
+from riskledger.llm.rows import map_rows, span_names, staged
 
 SHINGLE_WORDS = 5
 #: Linked when 100 times the intersection reaches this many times the union.
@@ -34,19 +34,9 @@ _RANDOM = np.random.default_rng(20240301)
 #: A random number for each byte, the same for both cases of A-Z and 0 for blanks.
 _BYTE_NAMES = np.where(_BLANK, 0, _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64))
 _BYTE_NAMES[65:91] = _BYTE_NAMES[97:123]
-_BASE = 0x9E3779B97F4A7C17
 _WORD_FACTORS = _RANDOM.integers(1, 1 << 63, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def _powers(base: int, n: int) -> np.ndarray:
-    found = np.full(n, base, np.uint64)
-    found[0] = 1
-    return np.multiply.accumulate(found)
-
-
-_UP, _DOWN = _powers(_BASE, _BYTES_AT_ONCE), _powers(pow(_BASE, -1, 1 << 64), _BYTES_AT_ONCE)
-
-
 def _mix(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -56,11 +46,9 @@ def _mix(x: np.ndarray) -> np.ndarray:
 def _word_names(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Where each word begins and its 64-bit name, a polynomial in its bytes; the text ends with a blank."""
     codes = np.frombuffer(text, np.uint8)
-    up, down = (_UP, _DOWN) if len(codes) <= len(_UP) else (_powers(_BASE, len(codes)), _powers(pow(_BASE, -1, 1 << 64), len(codes)))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_NAMES[codes] * up[: len(codes)])])
     edges = np.flatnonzero(np.diff(_BLANK[codes], prepend=True))
     starts, ends = edges[::2], edges[1::2]
-    return starts, _mix((sums[ends] - sums[starts]) * down[starts])
+    return starts, _mix(span_names(_BYTE_NAMES[codes], starts, ends))
 
 
 def shingle_sets(texts: list[str | None]) -> Iterator[np.ndarray]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -23,6 +24,24 @@ def ascii_words(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(_LOWER_ASCII).split()
 
 
+def _powers(base: int, n: int) -> np.ndarray:
+    found = np.full(n, base, np.uint64)
+    found[0] = 1
+    return np.multiply.accumulate(found)
+
+
+_BASE, _POWERS = 0x9E3779B97F4A7C17, 1 << 20
+_UP, _DOWN = _powers(_BASE, _POWERS), _powers(pow(_BASE, -1, 1 << 64), _POWERS)
+
+
+def span_names(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit name for each span of symbols, a polynomial in them; equal spans have equal names wherever they stand."""
+    n = len(symbols)
+    up, down = (_UP, _DOWN) if n <= _POWERS else (_powers(_BASE, n), _powers(pow(_BASE, -1, 1 << 64), n))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(symbols * up[:n])])
+    return (sums[ends] - sums[starts]) * down[starts]
+
+
 def map_rows(df: DataFrame, make: Callable[[], Callable[[dict[str, list]], Iterator[tuple] | list[tuple]]], schema: str) -> DataFrame:
     """Run Python over column lists of at most ``SLICE_ROWS`` rows.
 

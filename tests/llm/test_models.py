@@ -34,9 +34,9 @@ def test_phrases_equal_search():
     rng = random.Random(1)
     known = "".join(rng.choices("abc ", k=400))
     automaton = language.SuffixAutomaton(known)
-    for _ in range(200):
-        text = "".join(rng.choices("abc x", k=rng.randint(0, 40)))
-        assert automaton.phrases(text) == fewest_phrases(known, text)
+    texts = ["".join(rng.choices("abc x", k=rng.randint(0, 40))) for _ in range(200)]
+    chars, sizes = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32), np.array([len(t) for t in texts])
+    assert automaton.phrases(chars, sizes).tolist() == [fewest_phrases(known, t) for t in texts]
 
 
 def test_languages_of_unseen_texts(spark):
