@@ -1,27 +1,89 @@
-"""Removing passages that repeat across documents, by aligning documents line by line.
-
-Every line worth anchoring on leads from each later document to the first one that has it, so a line in
-a million documents gives a million pairs, not their square. The two documents of a pair are aligned by
-patience diff: lines that stand once in both, in the same order, are fixed points, and the gaps between
-them are aligned the same way. Blocks of aligned lines are deleted from the later document. A line ends
-at a line break or after a sentence, so a passage is found inside a paragraph, too.
+"""Removing passages that repeat across documents, by aligning documents line by line and word by word.
+
+Short runs of words lead from each later document to the first one that has them, so a passage in a million
+documents gives a million pairs, not their square. They stand where a line begins or are chosen by their
+content, so a passage shows the same ones wherever it starts. The two documents of a pair are aligned by patience
+diff: lines that stand once in both, in the same order, are fixed points, and the gaps between them are
+aligned the same way. If lines are left over, all runs of words that both have are found, too. What is
+shared is deleted from the later document. A line ends at a line break or after a sentence.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter
+from dataclasses import dataclass
 from difflib import SequenceMatcher
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskledger.llm.rows import map_rows, staged
+from riskledger.llm.rows import map_rows, span_names, staged
+
+#: Words that a common passage needs to be deleted.
+BLOCK_WORDS = 10
+_BLANK = np.isin(np.arange(256), [*b" \t\r\n"])
+_SENTENCE_END = np.isin(np.arange(256), [*b".!?"])
+_BYTE_NAMES = np.random.default_rng(20240303).integers(1, 1 << 63, 256, dtype=np.uint64)
+
+
+def _mix(x: np.ndarray) -> np.ndarray:
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return x ^ (x >> np.uint64(32))
+
+
+@dataclass
+class Words:
+    """A text's words: where each begins and ends in its UTF-8 form, and its name; and the lines they form."""
+
+    starts: np.ndarray
+    ends: np.ndarray
+    names: np.ndarray
+    #: The first word of each line, and the number of words at the end.
+    line_at: np.ndarray
+    lines: np.ndarray
+
+    @staticmethod
+    def of(text: str) -> Words:
+        codes = np.frombuffer(text.encode() + b" ", np.uint8)
+        edges = np.flatnonzero(np.diff(_BLANK[codes], prepend=True))
+        starts, ends = edges[::2], edges[1::2]
+        symbols = _BYTE_NAMES[codes]
+        line_at = np.searchsorted(starts, [0, *_line_ends(codes[:-1]), len(codes)])
+        first, behind = line_at[:-1], line_at[1:]
+        lines, some = np.zeros(len(first), np.uint64), behind > first
+        lines[some] = _mix(span_names(symbols, starts[first[some]], ends[behind[some] - 1]))
+        return Words(starts, ends, _mix(span_names(symbols, starts, ends)), line_at, lines)
+
+    def runs(self, size: int) -> np.ndarray:
+        """The names of all runs of ``size`` words, by the word they begin with."""
+        n = max(0, len(self.names) - size + 1)
+        found = np.zeros(n, np.uint64)
+        for i in range(size):
+            found = found * np.uint64(0x9E3779B97F4A7C15) + self.names[i : i + n]
+        return _mix(found)
+
+
+def _line_ends(codes: np.ndarray) -> np.ndarray:
+    """Places behind a line break, and behind a space that follows the end of a sentence."""
+    after_sentence = np.concatenate([[False], _SENTENCE_END[codes[:-1]]])[: len(codes)] & (codes == ord(" "))
+    return np.flatnonzero((codes == ord("\n")) | after_sentence) + 1
+
 
-#: Words that a common block needs to be deleted, and a line to lead to another document.
-BLOCK_WORDS, ANCHOR_WORDS = 10, 5
-#: Behind a line break, and behind a space that follows the end of a sentence.
-_LINE_ENDS = r"(?<=\n|[.!?] )"
+def anchors(words: Words, size: int) -> np.ndarray:
+    """Names of the runs of ``size`` words that begin a line or have the smallest name among ``size`` neighbouring ones.
+
+    So two texts that share ``2 * size - 1`` words in a row share an anchor among them, and the runs chosen by name
+    leave no word between them.
+    """
+    runs = words.runs(size)
+    if not len(runs):
+        return runs
+    n = max(1, len(runs) - size + 1)
+    least = np.min([runs[i : i + n] for i in range(min(size, len(runs) - n + 1))], 0)
+    return np.unique(np.concatenate([runs[words.line_at[words.line_at < len(runs)]], least]))
 
 
 def _rising(points: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -77,33 +139,88 @@ def common_blocks(first: list[int], later: list[int], words: list[int], least_wo
     return found
 
 
-def delete_repeated_lines(docs: DataFrame, least_words: int = BLOCK_WORDS, anchor_words: int = ANCHOR_WORDS) -> DataFrame:
-    """All rows and columns of ``docs``, with ``text`` freed of blocks that an earlier document has.
+def shared_words(first: Words, later: Words, least_words: int) -> np.ndarray:
+    """For each word of ``later``, whether it lies in a passage of enough words that ``first`` has, too."""
+    shared, sizes = np.zeros(len(later.names), bool), np.diff(later.line_at)
+    for at in common_blocks(first.lines.tolist(), later.lines.tolist(), sizes.tolist(), least_words):
+        shared[later.line_at[at] : later.line_at[at + 1]] = True
+    if not shared.all():
+        begins = np.flatnonzero(np.isin(later.runs(least_words), first.runs(least_words)))
+        shared[(begins[:, None] + np.arange(least_words)).ravel()] = True
+    return shared
+
+
+def _spans(marked: np.ndarray) -> np.ndarray:
+    """Where each run of marked places begins and ends, one after the other."""
+    return np.flatnonzero(np.diff(marked, prepend=False, append=False))
+
+
+def without_words(text: str, spans: list[int]) -> tuple[str, int]:
+    """The text without the words in the spans, and the number of lines that lose some.
 
-    Documents are ordered by ``doc_id``. Adds ``n_lines`` and ``n_deleted``. Lines are compared without the
-    white space around them. Lines that repeat within one document only stay, as do null and empty texts.
+    A passage that begins a line goes with the white space behind it, another one with that before it.
+    """
+    raw, words = text.encode(), Words.of(text)
+    marked = np.zeros(len(words.names), bool)
+    for begin, end in zip(spans[::2], spans[1::2]):
+        marked[begin:end] = True
+    lines = np.array([0, *_line_ends(np.frombuffer(raw, np.uint8)), len(raw)])
+    kept, at, touched = [], 0, np.zeros(len(lines) - 1, bool)
+    for begin, end in _spans(marked).reshape(-1, 2).tolist():
+        if begin == 0 or b"\n" in raw[words.ends[begin - 1] : words.starts[begin]]:
+            cut, then = words.starts[begin] if begin else 0, words.starts[end] if end < len(marked) else len(raw)
+        else:
+            cut, then = words.ends[begin - 1], words.ends[end - 1]
+        kept.append(raw[at:cut])
+        at = then
+        touched |= (lines[:-1] < words.ends[end - 1]) & (lines[1:] > words.starts[begin])
+    return b"".join([*kept, raw[at:]]).decode(), int(touched.sum())
+
+
+def delete_repeated_lines(docs: DataFrame, least_words: int = BLOCK_WORDS) -> DataFrame:
+    """All rows and columns of ``docs``, with ``text`` freed of passages that an earlier document has.
+
+    Documents are ordered by ``doc_id``. Adds ``n_lines`` and ``n_deleted``, the lines that lost words. A passage
+    has ``least_words`` words or more and may begin and end inside a line. Of passages with at least twice as many
+    words, fewer than ``least_words`` stay at either end; a shorter one is found if it begins with a line
+    or holds a run chosen by its content. Words are compared as written, whatever white space is
+    between them. Passages that repeat within one document only stay, as do null and empty texts.
     Equal rows count as one document; rows with one id and different texts are told apart by a hash. Further
     columns may have any name except these two, which are replaced.
     """
     kept = [c for c in docs.columns if c not in ("n_lines", "n_deleted")]
-    split = F.split("text", _LINE_ENDS)
-    bare = lambda line: F.trim(line, F.lit(" \t\r\n"))
-    words = lambda line: F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + F.when(F.length(line) > 0, 1).otherwise(0)
     key = F.struct("doc_id", F.xxhash64("text").alias("version"))
-    described = docs.where("text is not null").select(key.alias("doc"), F.transform(split, lambda x: F.struct(F.xxhash64(bare(x)).alias("line"), words(bare(x)).cast("int").alias("words"))).alias("lines")).distinct()
-    described = staged(described.select("doc", F.col("lines.line").alias("lines"), F.col("lines.words").alias("words")), "document-lines")
-    long = F.filter(F.arrays_zip("lines", "words"), lambda x: x["words"] >= anchor_words)
-    anchors = described.select("doc", F.explode(F.array_distinct(F.transform(long, lambda x: x["lines"]))).alias("line")).repartition("line")
-    first = anchors.groupBy("line").agg(F.min("doc").alias("first"), F.count("*").alias("n")).where("n > 1").select("line", "first")
-    pairs = anchors.join(first, "line").where("doc != first").select("doc", "first").distinct()
+    # Never null, as in the key above: keys of unlike types would be cast, and all texts shuffled once more.
+    version = F.coalesce("version", F.lit(0))
+    texts = docs.where("text is not null").select(key.alias("doc"), "text")
+
+    def describe():
+        return lambda r: [(d["doc_id"], d["version"], anchors(Words.of(t), least_words).view(np.int64)) for d, t in zip(r["doc"], r["text"])]
+
+    described = staged(map_rows(texts, describe, "doc_id long, version long, anchors array<long>"), "document-anchors")
+    anchored = described.withColumn("version", version).select(F.struct("doc_id", "version").alias("doc"), F.explode("anchors").alias("anchor")).where("anchor is not null").repartition("anchor")
+    first = anchored.groupBy("anchor").agg(F.min("doc").alias("first"), F.count("*").alias("n")).where("n > 1").select("anchor", "first")
+    pairs = anchored.join(first, "anchor").where("doc != first").select("doc", "first").distinct()
 
     def align():
-        return lambda r: [(d["doc_id"], d["version"], found) for d, a, b, w in zip(r["doc"], r["first_lines"], r["lines"], r["words"]) if (found := common_blocks(a, b, w, least_words))]
+        def on_slice(r):
+            for d, a, b in zip(r["doc"], r["first_text"], r["text"]):
+                if len(found := _spans(shared_words(Words.of(a), Words.of(b), least_words))):
+                    yield d["doc_id"], d["version"], found.astype(np.int32)
+
+        return on_slice
+
+    texts = texts.dropDuplicates(["doc"])
+    both = pairs.join(texts.select(F.col("doc").alias("first"), F.col("text").alias("first_text")), "first").join(texts, "doc").select("doc", "first_text", "text")
+    deleted = map_rows(both, align, "doc_id long, version long, spans array<int>")
+    deleted = deleted.withColumn("version", version).groupBy(F.struct("doc_id", "version").alias("_doc")).agg(F.flatten(F.collect_list("spans")).alias("_spans"))
+
+    @F.pandas_udf("text string, n_deleted int")
+    def cut(text: pd.Series, spans: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([(None, 0) if s is None else without_words(t, s) for t, s in zip(text, spans)], columns=["text", "n_deleted"])
 
-    both = pairs.join(described.select(F.col("doc").alias("first"), F.col("lines").alias("first_lines")), "first").join(described, "doc").select("doc", "first_lines", "lines", "words")
-    deleted = map_rows(both, align, "doc_id long, version long, places array<int>")
-    deleted = deleted.groupBy(F.struct("doc_id", "version").alias("_doc")).agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("_places"))
     rows = docs.select(*kept, key.alias("_doc")).join(deleted, "_doc", "left")
-    rest = F.array_join(F.filter(split, lambda x, i: ~F.array_contains("_places", i)), "")
-    text = F.when(F.col("_places").isNull(), F.col("text")).otherwise(rest).alias("text")
-    return rows.select(*(text if c == "text" else F.col(f"`{c}`") for c in kept), F.coalesce(F.size(split), F.lit(0)).alias("n_lines"), F.coalesce(F.size("_places"), F.lit(0)).alias("n_deleted"))
+    rows = rows.withColumn("_rest", cut(F.when(F.col("_spans").isNotNull(), F.col("text")), "_spans"))
+    text = F.coalesce("_rest.text", "text").alias("text")
+    n_lines = F.coalesce(F.size(F.split("text", r"(?<=\n|[.!?] )")), F.lit(0)).alias("n_lines")
+    return rows.select(*(text if c == "text" else F.col(f"`{c}`") for c in kept), n_lines, F.col("_rest.n_deleted").alias("n_deleted"))

@@ -114,6 +114,16 @@ def test_passages_inside_a_paragraph_are_found(spark):
     assert got[0] == texts[0] and shared not in got[1] and got[1] == texts[1].replace(f"{shared} ", "")
 
 
+def test_passages_that_begin_and_end_inside_sentences_are_found(spark):
+    """Also with a changed word in their middle, and where the parts stand in another order."""
+    rng = random.Random(10)
+    left, right = sentence(rng, 30), sentence(rng, 30)
+    own = [sentence(rng, 12) for _ in range(8)]
+    texts = [f"{own[0]} {left} {right} {own[1]}", f"{own[2]} {left} changed {right}\n{own[3]}", f"{own[4]} {right} {own[5]} {left} {own[6]}", own[7]]
+    got = {r.doc_id: (r.text, r.n_lines, r.n_deleted) for r in line_dedup.delete_repeated_lines(documents(spark, texts)).collect()}
+    assert got == {0: (texts[0], 1, 0), 1: (f"{own[2]} changed\n{own[3]}", 2, 1), 2: (f"{own[4]} {own[5]} {own[6]}", 1, 1), 3: (own[7], 1, 0)}
+
+
 def test_duplicates_with_odd_rows(spark):
     texts = odd_texts()
     docs = documents(spark, texts).withColumn("n_lines", F.lit("clash")).withColumn("line", F.lit(1)).withColumn("size", F.lit(2))
