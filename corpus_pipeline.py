@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 from riskledger.llm import language, line_dedup, ngram_join, queries, toxicity
 from riskledger.llm.rows import staged
 
-#: A text in a script or language that was never learned needs about as many bits for each letter as a phrase.
-MOST_BITS_PER_LETTER = 13.0
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents below the toxicity threshold, learned from the labelled ones among them."""
@@ -28,8 +25,7 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Documents with letters in one of the languages that the labelled documents are written in."""
     model = language.train_language_model(docs)
     found = language.identify_language(docs, model, "_found")
-    known = (F.col("_found.lang_pred") != language.UNDETERMINED) & (F.col("_found.bits_per_letter") <= MOST_BITS_PER_LETTER)
-    return found.where(known).select(*docs.columns)
+    return found.where("_found.known").select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -28,6 +28,8 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 _LONGEST_WORD = 64
 #: Texts are parsed together up to this length, each of their words once.
 _CHARS_AT_ONCE = 2_000_000
+#: Texts in a language need up to this many times the usual bits; those in one never learned mostly need more.
+_MOST_TIMES_USUAL = 1.5
 _CHAR_NAMES = np.random.default_rng(20240302).integers(1, 1 << 63, 1 << 12, dtype=np.uint64)
 
 
@@ -115,7 +117,13 @@ class LanguageModel:
     def __init__(self, labelled: list[tuple[str, str]], chars_per_language: int):
         words: dict[str, list[str]] = defaultdict(list)
         size: dict[str, int] = defaultdict(int)
+        seen: dict[str, int] = defaultdict(int)
+        unlearned: dict[str, list[str]] = defaultdict(list)
         for lang, text in labelled:
+            seen[lang] += 1
+            if seen[lang] % 10 == 2:  # the second, so that two texts are enough
+                unlearned[lang].append(text.lower() + " ")
+                continue
             for word in _LETTERS.findall(text.lower()):
                 if size[lang] >= chars_per_language:
                     break
@@ -124,9 +132,16 @@ class LanguageModel:
         self.languages = sorted(words)
         self.automata = [SuffixAutomaton(_marked(words[x])) for x in self.languages]
         self.bits = np.array([a.phrase_bits for a in self.automata])
+        #: For each language, the most bits per letter beside two phrases, by labelled texts that aren't in the automata.
+        self.most_bits = np.array([self._usual_bits(i, unlearned[x]) * _MOST_TIMES_USUAL for i, x in enumerate(self.languages)])
+
+    def _usual_bits(self, language: int, texts: list[str]) -> float:
+        """The median of the bits per letter that the texts need in their language; without texts there is no limit."""
+        found = [bits[language] / letters for bits, letters in self._needs(texts) if letters]
+        return float(np.median(found)) if found else math.inf
 
-    def predict(self, texts: Iterable[str | None]) -> Iterator[tuple[str, float, float]]:
-        """For each text, the language, its share of the likelihood, and the bits per letter that it needs."""
+    def predict(self, texts: Iterable[str | None]) -> Iterator[tuple[str, float, float, bool]]:
+        """For each text, the language, its share of the likelihood, the bits per letter that it needs, and if those are few enough."""
         group, size = [], 0
         for text in texts:
             group.append((text or "").lower() + " ")
@@ -136,20 +151,25 @@ class LanguageModel:
                 group, size = [], 0
         yield from self._predict(group)
 
-    def _predict(self, group: list[str]) -> Iterator[tuple[str, float, float]]:
+    def _predict(self, group: list[str]) -> Iterator[tuple[str, float, float, bool]]:
+        for bits, letters in self._needs(group):
+            if not letters or not self.languages:
+                yield UNDETERMINED, 0.0, 0.0, False
+                continue
+            best = int(np.argmin(bits))
+            share = 1 / np.exp2(np.clip(bits[best] - bits, -1000, 0)).sum()
+            known = bits[best] <= 2 * self.bits[best] + self.most_bits[best] * letters
+            yield self.languages[best], float(share), float(bits[best] / letters), bool(known)
+
+    def _needs(self, group: list[str]) -> Iterator[tuple[np.ndarray, int]]:
+        """For each text, the bits that it needs in each language, and its number of letters."""
         chars = np.frombuffer("".join(group).encode("utf-32-le"), np.uint32)
         edges = np.flatnonzero(np.diff(_is_letter()[chars], prepend=False))
         starts, sizes = _cut(edges[::2], edges[1::2] - edges[::2])
         of_text = np.searchsorted(starts, np.cumsum([0, *map(len, group)]))
         counts = self._phrases(chars, starts, sizes)
         for at, end in pairwise(of_text):
-            if at == end or not self.languages:
-                yield UNDETERMINED, 0.0, 0.0
-                continue
-            bits = counts[at:end].sum(0) * self.bits
-            best = int(np.argmin(bits))
-            share = 1 / np.exp2(np.clip(bits[best] - bits, -1000, 0)).sum()
-            yield self.languages[best], float(share), float(bits[best] / sizes[at:end].sum())
+            yield counts[at:end].sum(0) * self.bits, int(sizes[at:end].sum())
 
     def _phrases(self, chars: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """The phrases of each word in each language; equal words are parsed once, with a space on either side."""
@@ -198,15 +218,16 @@ def train_language_model(labelled: DataFrame, docs_per_language: int = 100, char
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, column: str = "language") -> DataFrame:
-    """``docs`` with one more column: ``lang_pred``, ``score`` (0 to 1) and ``bits_per_letter`` of the whole text.
+    """``docs`` with one more column: ``lang_pred``, ``score`` (0 to 1) and ``bits_per_letter`` of the whole text, and ``known``.
 
-    Only ``text`` is read. Null texts and texts without a letter are ``und`` with score 0. Ties go to the
+    A text is ``known`` if it needs about as few bits as labelled texts of its language that the model hasn't learned;
+    two phrases are allowed on top, as a single letter may need them. Only ``text`` is read. Null texts and texts without a letter are ``und`` with score 0. Ties go to the
     first language in alphabetical order. A column of the same name is replaced; rows are neither moved nor merged.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double, bits_per_letter double")
+    @F.pandas_udf("lang_pred string, score double, bits_per_letter double, known boolean")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(shared.value.predict(texts), columns=["lang_pred", "score", "bits_per_letter"])
+        return pd.DataFrame(shared.value.predict(texts), columns=["lang_pred", "score", "bits_per_letter", "known"])
 
     return docs.withColumn(column, predict("text"))

@@ -48,6 +48,18 @@ def test_languages_of_unseen_texts(spark):
     assert np.mean([r.lang == r.lang_pred for r in unseen]) > 0.95 and all(0 <= r.score <= 1 for r in unseen)
 
 
+def test_languages_never_learned_are_not_known(spark):
+    rng = random.Random(13)
+    rows = [(i, sentence(rng, 40, LANGUAGES[x]), x, None, 0) for i, x in enumerate(itertools.islice(itertools.cycle(LANGUAGES), 240))]
+    docs = spark.createDataFrame([*rows, (240, "K.", "aa", None, 0)], documents(spark, [""]).schema)
+    for left_out in LANGUAGES:
+        model = language.train_language_model(docs.where(F.col("doc_id") < 120).where(F.col("lang") != left_out))
+        unseen = language.identify_language(docs.where("doc_id >= 120"), model).select("doc_id", "lang", "language.known").collect()
+        assert np.mean([r.known for r in unseen if r.lang != left_out]) > 0.97
+        assert np.mean([r.known for r in unseen if r.lang == left_out and r.doc_id < 240]) < 0.05
+        assert left_out == "aa" or unseen[-1].known
+
+
 def test_odd_texts_have_a_language_or_none(spark):
     docs = documents(spark, odd_texts()).withColumn("language", F.lit("clash"))
     model = language.train_language_model(docs.withColumn("lang", F.lit("aa")))
