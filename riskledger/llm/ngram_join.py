@@ -14,7 +14,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskledger.llm.components import connected_components
@@ -147,9 +147,9 @@ def _described(docs: DataFrame, common: np.ndarray) -> DataFrame:
         last, given = shared.value, set()
 
         def on_slice(rows):
-            for doc_id, names in zip(rows["doc_id"], shingle_sets(rows["text"])):
+            for doc_id, row_key, names in zip(rows["doc_id"], rows["row_key"], shingle_sets(rows["text"])):
                 if not len(names):
-                    yield doc_id, 0, None, None, None
+                    yield doc_id, row_key, 0, None, None, None
                     continue
                 size, content, prefix, bits = len(names), content_name(names), None, None
                 if content not in given:
@@ -159,11 +159,11 @@ def _described(docs: DataFrame, common: np.ndarray) -> DataFrame:
                         often = last[np.minimum(np.searchsorted(last, names), len(last) - 1)] == names
                         names = np.concatenate([names[~often], names[often]])
                     prefix = names[: prefix_size(size)].view(np.int64)
-                yield doc_id, size, content, prefix, bits
+                yield doc_id, row_key, size, content, prefix, bits
 
         return on_slice
 
-    return map_rows(docs.select("doc_id", "text"), make, "doc_id long, n_shingles long, content long, prefix array<long>, bits binary")
+    return map_rows(docs, make, "doc_id long, row_key long, n_shingles long, content long, prefix array<long>, bits binary")
 
 
 def _bounded(pairs: DataFrame, bitmaps: DataFrame) -> DataFrame:
@@ -185,12 +185,12 @@ def _bounded(pairs: DataFrame, bitmaps: DataFrame) -> DataFrame:
 def _linked_pairs(pairs: DataFrame, docs: DataFrame, described: DataFrame) -> DataFrame:
     """The pairs of contents (``a``, ``b``) that are linked, by the whole sets of a document that has each."""
     contents = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
-    wanted = staged(described.select("doc_id", "content").join(contents, "content").groupBy("content").agg(F.min("doc_id").alias("doc_id")), "shingle-wanted")
+    wanted = staged(described.select("row_key", "content").join(contents, "content").groupBy("content").agg(F.min("row_key").alias("row_key")), "shingle-wanted")
 
     def sets():
         def on_slice(rows):
             for content, names in zip(rows["content"], shingle_sets(rows["text"])):
-                if len(names) and content_name(names) == content:  # another text may have the same id
+                if len(names) and content_name(names) == content:  # another row may have the same key
                     yield content, names.tobytes()
 
         return on_slice
@@ -205,7 +205,7 @@ def _linked_pairs(pairs: DataFrame, docs: DataFrame, described: DataFrame) -> Da
         return on_slice
 
     chosen = F.broadcast(wanted) if wanted.count() <= _SENT_IDS else wanted
-    found = staged(map_rows(docs.join(chosen, "doc_id"), sets, "content long, names binary").dropDuplicates(["content"]), "shingle-sets")
+    found = staged(map_rows(docs.join(chosen, "row_key"), sets, "content long, names binary").dropDuplicates(["content"]), "shingle-sets")
     side = lambda s: found.select(F.col("content").alias(s), F.col("names").alias(f"names_{s}"))
     return map_rows(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "names_a", "names_b"), check, "a long, b long")
 
@@ -275,6 +275,11 @@ def _tile_pairs(members: DataFrame, bitmaps: DataFrame, nearest: bool) -> DataFr
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long").distinct()
 
 
+def _row_key() -> Column:
+    """A name for a row's id and text, which is never null; rows with both equal share it."""
+    return F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text")
+
+
 def similar_groups(docs: DataFrame, common_share: float = COMMON_SHARE) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest document id reachable over links.
 
@@ -283,7 +288,27 @@ def similar_groups(docs: DataFrame, common_share: float = COMMON_SHARE) -> DataF
     make one shingle. Null, empty and blank texts have no shingle and stay alone. Rows are kept one for one.
     Sets and words go by 64-bit names; equal sets are one node, so copies cost nothing more.
     """
-    docs = docs.select("doc_id", "text")
+    rows = _grouped_rows(docs, common_share)
+    first = rows.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("first"))
+    return rows.join(first, "component", "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"))
+
+
+def first_of_groups(docs: DataFrame, common_share: float = COMMON_SHARE) -> DataFrame:
+    """One row of ``docs`` for each group of similar documents: the one with the smallest ``doc_id``.
+
+    A null id counts as the largest; of several texts with that id, one stays. Null, empty and blank texts stay,
+    but rows with the same id and text are one.
+    """
+    rows = _grouped_rows(docs, common_share)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+    group = F.struct(F.col("component").isNull().alias("alone"), F.coalesce("component", "row_key").alias("name"))
+    first = rows.groupBy(group.alias("group")).agg(F.min(place).alias("first")).select(F.col("first.row_key").alias("_row_key"))
+    return docs.withColumn("_row_key", _row_key()).join(first, "_row_key", "left_semi").dropDuplicates(["_row_key"]).select(*docs.columns)
+
+
+def _grouped_rows(docs: DataFrame, common_share: float) -> DataFrame:
+    """``doc_id``, ``row_key``, ``n_shingles`` and ``component`` of every row; null where there is no shingle."""
+    docs = docs.select("doc_id", _row_key().alias("row_key"), "text")
     described = staged(_described(docs, _common_shingles(docs, common_share)), "shingle-prefixes")
     given = described.where("prefix is not null")
     bitmaps = staged(given.select("content", F.col("n_shingles").alias("n"), "bits").dropDuplicates(["content"]), "shingle-bitmaps")
@@ -304,6 +329,5 @@ def similar_groups(docs: DataFrame, common_share: float = COMMON_SHARE) -> DataF
         links = staged(links.union(_linked_pairs(more, docs, described)), "shingle-links")
     groups = connected_components(links).withColumnRenamed("node", "content")
 
-    rows = described.select("doc_id", "n_shingles", "content").join(groups, "content", "left").withColumn("component", F.coalesce("component", "content"))
-    first = rows.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("first"))
-    return rows.join(first, "component", "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"))
+    rows = described.select("doc_id", "row_key", "n_shingles", "content").join(groups, "content", "left")
+    return rows.select("doc_id", "row_key", "n_shingles", F.coalesce("component", "content").alias("component"))

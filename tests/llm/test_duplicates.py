@@ -62,6 +62,17 @@ def test_similar_texts_equal_brute_force(spark, common_share, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(s), want[i]) for i, s in enumerate(sets)}
 
 
+def test_one_row_of_each_group_stays_with_null_and_repeated_ids(spark):
+    rng = random.Random(14)
+    a, b, c, d = (sentence(rng, 60) for _ in range(4))
+    near = lambda text: f"{text} more"
+    rows = [(None, a), (None, near(a)), (1, b), (1, b), (1, near(b)), (2, c), (1, near(c)), (2, d), (None, None), (3, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [(r.doc_id, r.text) for r in ngram_join.first_of_groups(docs).collect()]
+    assert len(got) == len(set(got)) == 6 and {(1, near(c)), (2, d), (None, None), (3, "")} <= set(got)
+    assert len({(None, a), (None, near(a))} & set(got)) == len({(1, b), (1, near(b))} & set(got)) == 1
+
+
 def test_bitmaps_never_understate_the_overlap():
     rng = np.random.default_rng(2)
     for _ in range(200):
