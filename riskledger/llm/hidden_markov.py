@@ -27,6 +27,8 @@ FREQUENT_WORDS = 50_000
 SHARED_CLASSES = 4096
 #: Documents on which the first steps run, before the steps over the whole corpus.
 STARTING_DOCS, STARTING_STEPS = 400, 12
+#: Steps over the whole corpus end when one raises the log likelihood by less than this share.
+LEAST_RISE = 0.001
 _END = b"\n"
 #: Training cuts longer texts into parts of this many words; scoring never does.
 _PART_WORDS = 400
@@ -133,6 +135,10 @@ def log_likelihoods(chain: Chain, sequences: list[np.ndarray]) -> np.ndarray:
 
 def expected_counts(chain: Chain, sequences: list[np.ndarray], classes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Expected starts, steps and emissions of the sequences under the chain (one Baum-Welch step's counts)."""
+    return _counts_and_likelihood(chain, sequences, classes)[:3]
+
+
+def _counts_and_likelihood(chain: Chain, sequences: list[np.ndarray], classes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
     columns = _columns(sorted(sequences, key=len, reverse=True))
     forward, scales = [], []
     for words in columns:
@@ -151,7 +157,7 @@ def expected_counts(chain: Chain, sequences: list[np.ndarray], classes: int) ->
     shares.reverse()
     flat, share = np.concatenate(columns), np.concatenate(shares)
     emit = np.stack([np.bincount(flat, share[:, k], classes) for k in range(share.shape[1])], 1)
-    return shares[0].sum(0), step * chain.step, emit
+    return shares[0].sum(0), step * chain.step, emit, float(sum(np.log(x).sum() for x in scales))
 
 
 def _parts(classes: np.ndarray) -> list[np.ndarray]:
@@ -190,21 +196,25 @@ def _starting_chain(vocabulary: Vocabulary, texts: list[str | None], states: int
     return chain
 
 
-def _corpus_step(docs: DataFrame, vocabulary: Vocabulary, chain: Chain, prior: np.ndarray) -> Chain:
-    """One Baum-Welch step over all texts: tasks sum their expected counts, Spark sums those of the tasks."""
+def _corpus_step(docs: DataFrame, vocabulary: Vocabulary, chain: Chain, prior: np.ndarray) -> tuple[Chain, float]:
+    """The chain after one Baum-Welch step over all texts, and their log likelihood before it.
+
+    Tasks sum their expected counts, Spark sums those of the tasks.
+    """
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary.frequent, chain))
     states, classes = chain.step.shape[0], vocabulary.classes
     names = ["row", *(f"s{k}" for k in range(states))]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, now = shared.value
-        of, total, held, size = _Classes(frequent), np.zeros((classes + states + 1, states)), [], 0
+        of, total, held, size = _Classes(frequent), np.zeros((classes + states + 2, states)), [], 0
 
         def add() -> None:
-            start, step, emit = expected_counts(now, held, classes)
+            start, step, emit, likelihood = _counts_and_likelihood(now, held, classes)
             total[:classes] += emit
-            total[classes:-1] += step
-            total[-1] += start
+            total[classes:-2] += step
+            total[-2] += start
+            total[-1, 0] += likelihood
 
         for batch in batches:
             for text in batch.column(0):
@@ -221,13 +231,16 @@ def _corpus_step(docs: DataFrame, vocabulary: Vocabulary, chain: Chain, prior: n
 
     counted = docs.select("text").mapInArrow(count, ", ".join(["row long", *(f"{n} double" for n in names[1:])]))
     rows = counted.groupBy("row").agg(*(F.sum(n).alias(n) for n in names[1:])).toPandas()
-    total = np.zeros((classes + states + 1, states))
+    total = np.zeros((classes + states + 2, states))
     total[rows["row"].to_numpy()] = rows[names[1:]].to_numpy()
-    return Chain.of_counts(total[-1], total[classes:-1], total[:classes], prior)
+    return Chain.of_counts(total[-2], total[classes:-2], total[:classes], prior), float(total[-1, 0])
+
 
+def train(docs: DataFrame, states: int = STATES, least_rise: float = LEAST_RISE) -> tuple[Vocabulary, Chain]:
+    """Learn the word counts and the chain from all texts of ``docs``; null texts count as empty.
 
-def train(docs: DataFrame, states: int = STATES, corpus_steps: int = 1) -> tuple[Vocabulary, Chain]:
-    """Learn the word counts and the chain from all texts of ``docs``; null texts count as empty."""
+    A few documents only start the chain. Steps over all texts follow until their likelihood hardly rises.
+    """
     docs = docs.select("doc_id", "text")
     vocabulary = learn_vocabulary(docs)
     first = len(vocabulary.frequent)
@@ -238,9 +251,12 @@ def train(docs: DataFrame, states: int = STATES, corpus_steps: int = 1) -> tuple
     sample = docs.join(F.broadcast(docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(STARTING_DOCS)), "doc_id", "left_semi")
     texts = [r.text for r in sample.select("doc_id", F.substring("text", 1, 20_000).alias("text")).orderBy("doc_id", "text").limit(STARTING_DOCS).collect()]
     chain = _starting_chain(vocabulary, texts, states, prior)
-    for _ in range(corpus_steps):
-        chain = _corpus_step(docs, vocabulary, chain, prior)
-    return vocabulary, chain
+    before = -np.inf
+    while True:
+        chain, likelihood = _corpus_step(docs, vocabulary, chain, prior)
+        if likelihood - before <= least_rise * abs(likelihood):
+            return vocabulary, chain
+        before = likelihood
 
 
 def score(docs: DataFrame, vocabulary: Vocabulary, chain: Chain) -> DataFrame:

@@ -143,6 +143,16 @@ def test_training_steps_raise_the_likelihood():
     assert likelihoods[-1] > likelihoods[0] + 50 and all(b > a - 1 for a, b in itertools.pairwise(likelihoods))
 
 
+def test_texts_outside_the_starting_sample_shape_the_chain(spark, monkeypatch):
+    """Further steps over all texts hardly raise their likelihood, though the chain starts from two of them."""
+    monkeypatch.setattr(hidden_markov, "STARTING_DOCS", 2)
+    rng = random.Random(15)
+    docs = documents(spark, [sentence(rng, 40, LANGUAGES[x]) for x in LANGUAGES for _ in range(30)])
+    likelihood = lambda least_rise: hidden_markov.score(docs, *hidden_markov.train(docs, least_rise=least_rise)).agg(F.sum("score")).first()[0]
+    one_step, trained, longer = likelihood(math.inf), likelihood(hidden_markov.LEAST_RISE), likelihood(hidden_markov.LEAST_RISE / 10)
+    assert trained > one_step and longer - trained < 0.02 * abs(trained)
+
+
 @pytest.mark.parametrize("frequent_words", [4, 50_000])
 def test_word_scores_equal_plain_counts(spark, monkeypatch, frequent_words):
     """Also where most words are rare and have their counts joined."""
