@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskledger.llm import bpe, fingerprint, hidden_markov, language, line_dedup, near_vectors, ngram_join, packing, token_files, toxicity
+from riskledger.llm import bpe, fill_middle, filter_audit, fingerprint, hidden_markov, language, line_dedup, near_vectors, ngram_join, packing, token_files, toxicity
 from riskledger.llm.chunks import read_tokenizer
 from riskledger.session import fresh_folder
 
@@ -94,3 +94,15 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     vocabulary, chain = hidden_markov.train(docs.where(~held_out(7)))
     return hidden_markov.score(docs, vocabulary, chain).withColumn("held_out", held_out(7))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each source's documents, in every order in which they could run."""
+    return filter_audit.audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def texts_with_moved_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's fill-in-the-middle text and of the text restored from it."""
+    rows = fill_middle.fill_in_middle(table(spark, folder, "documents"))
+    digests = [F.sha2(c.cast("binary"), 256).alias(n) for n, c in (("output_sha256", F.col("output")), ("restored_sha256", fill_middle.restored_text()))]
+    return rows.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
