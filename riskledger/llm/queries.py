@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskledger.llm import bpe, fill_middle, filter_audit, fingerprint, hidden_markov, language, line_dedup, near_vectors, ngram_join, packing, token_files, toxicity
+from riskledger.llm import bpe, fill_middle, filter_audit, fingerprint, hidden_markov, language, line_dedup, near_vectors, ngram_join, packing, repeated_bytes, token_files, toxicity
 from riskledger.llm.chunks import read_tokenizer
 from riskledger.session import fresh_folder
 
@@ -106,3 +106,10 @@ def texts_with_moved_middle(spark: SparkSession, folder: str) -> DataFrame:
     rows = fill_middle.fill_in_middle(table(spark, folder, "documents"))
     digests = [F.sha2(c.cast("binary"), 256).alias(n) for n, c in (("output_sha256", F.col("output")), ("restored_sha256", fill_middle.restored_text()))]
     return rows.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """How much every document loses with the strings of 200 bytes that occur more than once, and what is left."""
+    rows = repeated_bytes.delete_repeated_bytes(table(spark, folder, "documents"))
+    n_removed = (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed")
+    return rows.select("doc_id", "n_bytes", n_removed, F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -42,11 +42,12 @@ def span_names(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return (sums[ends] - sums[starts]) * down[starts]
 
 
-def map_rows(df: DataFrame, make: Callable[[], Callable[[dict[str, list]], Iterator[tuple] | list[tuple]]], schema: str) -> DataFrame:
+def map_rows(df: DataFrame, make: Callable[[], Callable[[dict[str, list] | None], Iterator[tuple] | list[tuple]]], schema: str, finish: bool = False) -> DataFrame:
     """Run Python over column lists of at most ``SLICE_ROWS`` rows.
 
     ``make`` is called once per task and returns the function for the slices, so that what it
-    prepares (a tokenizer, a model) is prepared once. That function yields output tuples.
+    prepares (a tokenizer, a model) is prepared once. That function yields output tuples. With ``finish`` it
+    is called once more with None after the task's last row.
     """
 
     fields = to_arrow_schema(StructType.fromDDL(schema))
@@ -57,6 +58,8 @@ def map_rows(df: DataFrame, make: Callable[[], Callable[[dict[str, list]], Itera
             for at in range(0, batch.num_rows, SLICE_ROWS):
                 part = batch.slice(at, SLICE_ROWS)
                 yield from _batches(on_slice({n: part.column(i).to_pylist() for i, n in enumerate(part.schema.names)}), fields)
+        if finish:
+            yield from _batches(on_slice(None), fields)
 
     return df.mapInArrow(run, schema)
 
