@@ -23,6 +23,8 @@ class RuleConfig:
     merchant_preceding: int = 5
     merchant_above: int = 3
     merchant_amount_above: float = 500.0
+    # When set, only purchases above this amount count as repeats at a merchant.
+    merchant_counts_above: float | None = None
     weight_geo: int = 40
     weight_high_amount: int = 30
     weight_velocity: int = 20

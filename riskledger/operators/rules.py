@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riskledger.config import DEFAULT_RULES, RuleConfig
 from riskledger.operators import windows
-from riskledger.schema import CLEANED_COLUMNS, DAY, SCORE_FIELDS
+from riskledger.schema import CLEANED_COLUMNS, DAY, KEY, SCORE_FIELDS
 
 
 def flag_geo_anomaly(df: DataFrame, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
@@ -66,23 +66,55 @@ def dated(cleaned: DataFrame) -> DataFrame:
 
 def add_window_counts(d: DataFrame, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """Add both window counts to dated cleaned rows."""
+    if rules.merchant_counts_above is not None:
+        return add_merchant_count(windows.trailing_time_count(d, seconds=rules.velocity_seconds), rules)
     return windows.add_window_counts(d, rules.velocity_seconds, rules.merchant_preceding)
 
 
-def score_transactions(cleaned: DataFrame, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
-    """The whole scoring stage over cleaned rows: window counts, four flags, score and verdict.
+def add_merchant_count(d: DataFrame, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
+    """Add the count behind the merchant rule alone."""
+    above = rules.merchant_counts_above
+    return windows.trailing_row_count(d, preceding=rules.merchant_preceding, counted=None if above is None else F.col("amount") > above)
 
-    Undated rows are not scored and not returned. Windows run per user and UTC
-    day, so any number of days is scored together without crossing midnight.
-    """
-    d = dated(cleaned).select(*CLEANED_COLUMNS)
-    scored = (
-        add_window_counts(d, rules)
-        .transform(flag_geo_anomaly, rules)
+
+def apply_rules(counted: DataFrame, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
+    """Add the four flags, the score and the verdict to rows with both window counts."""
+    return (
+        counted.transform(flag_geo_anomaly, rules)
         .transform(flag_high_amount, rules)
         .transform(flag_velocity, rules)
         .transform(flag_merchant_abuse, rules)
         .transform(weighted_score, rules)
         .transform(flag_by_score, rules)
     )
+
+
+def score_transactions(cleaned: DataFrame, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
+    """The whole scoring stage over cleaned rows: window counts, four flags, score and verdict.
+
+    Undated rows are not scored and not returned. Windows run per user and UTC
+    day, so any number of days is scored together without crossing midnight.
+    """
+    d = dated(cleaned).select(*CLEANED_COLUMNS)
+    scored = apply_rules(add_window_counts(d, rules), rules)
     return scored.select(*CLEANED_COLUMNS, *SCORE_FIELDS.fieldNames())
+
+
+def rule_change_backtest(cleaned: DataFrame, changed: RuleConfig, current: RuleConfig = DEFAULT_RULES) -> DataFrame:
+    """Transactions whose score differs under a changed rule set, with both scores and verdicts and the label.
+
+    Both sets are applied to the same rows in one pass; window counts are only
+    computed again where the sets define them differently. Unknown scores equal
+    each other, so rows whose score is null under both sets aren't listed.
+    """
+    old = {"fraud_score": "old_score", "is_flagged_fraud": "old_flagged"}
+    rows = apply_rules(add_window_counts(dated(cleaned).select(*CLEANED_COLUMNS), current), current).withColumnsRenamed(old)
+    if changed.velocity_seconds != current.velocity_seconds:
+        rows = windows.trailing_time_count(rows.drop("txn_count_10min"), seconds=changed.velocity_seconds)
+    if (changed.merchant_preceding, changed.merchant_counts_above) != (current.merchant_preceding, current.merchant_counts_above):
+        rows = add_merchant_count(rows.drop("merchant_repeat_count"), changed)
+    new = {"fraud_score": "new_score", "is_flagged_fraud": "new_flagged"}
+    compared = apply_rules(rows, changed).withColumnsRenamed(new)
+    return compared.where(~F.col("old_score").eqNullSafe(F.col("new_score"))).select(
+        KEY, DAY, "old_score", "new_score", "old_flagged", "new_flagged", "is_fraud_label"
+    )

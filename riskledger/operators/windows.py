@@ -100,16 +100,19 @@ def trailing_row_count(
     out: str = "merchant_repeat_count",
     day: str = DAY,
     order: Sequence[str] = ("timestamp", KEY),
+    counted: Column | None = None,
 ) -> DataFrame:
     """Add ``out``: this row and up to ``preceding`` earlier rows of the same group that day.
 
     Rows are ordered by ``order`` (time, then transaction id), which must be
-    unique within a group. The count equals min(position, preceding + 1).
+    unique within a group. The count equals min(position, preceding + 1). With
+    ``counted``, only rows that meet that condition count, and others have 0.
     """
     keys = [*by, day]
-    firsts = leading_positions(df, by, preceding, day, order)
+    firsts = leading_positions(df if counted is None else df.where(counted), by, preceding, day, order)
     joined = _join_back(df, firsts, [*keys, *[c for c in order if c not in keys]])
-    return joined.withColumn(out, F.coalesce(F.col("_pos"), F.lit(preceding + 1)).cast("long")).drop("_pos")
+    count = F.coalesce(F.col("_pos"), F.lit(preceding + 1)).cast("long")
+    return joined.withColumn(out, count if counted is None else F.when(counted, count).otherwise(0)).drop("_pos")
 
 
 def add_window_counts(

@@ -75,6 +75,7 @@ def clean_job(
     work_root: str | None = None,
     files_per_day: int = 1,
     report: LoadReport | None = None,
+    undo_root: str | None = None,
 ) -> LoadReport:
     """Clean a landed batch and merge it into the stored cleaned table.
 
@@ -82,18 +83,23 @@ def clean_job(
     their files. Within the touched days the stored rows and the batch are
     reduced to one row per transaction id, so replaying a batch changes
     nothing. A missing stored table means no stored rows; any other read
-    error fails the job.
+    error fails the job. With ``undo_root`` the touched days are first copied
+    there as they were.
     """
     report = report or LoadReport(batch="batch")
     if work_root is None:
         with work_folder(spark, "clean-job") as work:
-            return clean_job(spark, batch, cleaned_root, work, files_per_day, report)
+            return clean_job(spark, batch, cleaned_root, work, files_per_day, report, undo_root)
     staged, report.new_rows = stage_table(spark, clean_transactions(batch), work_root, "cleaned-batch")
     report.touched_days = days_in(staged)
     if not report.touched_days:
         report.cleaned = "succeeded"
         return report
-    existing, existing_obs = _count_rows(scan_days(spark, cleaned_root, report.touched_days), "existing")
+    stored = scan_days(spark, cleaned_root, report.touched_days)
+    if undo_root is not None:
+        write_table(stored, undo_root)
+        stored = read_table(spark, undo_root)
+    existing, existing_obs = _count_rows(stored, "existing")
     # ``existing`` already holds only the touched days, so the union is deduplicated directly.
     merged, merged_obs = _count_rows(dedupe_by_key(existing.unionByName(staged.select(*CLEANED_COLUMNS))), "merged")
     overwrite_days(merged.select(*CLEANED_COLUMNS), cleaned_root, files_per_day, report.touched_days)
@@ -138,16 +144,18 @@ def run_load(
     rules: RuleConfig = DEFAULT_RULES,
     files_per_day: int = 1,
     report: LoadReport | None = None,
+    undo_root: str | None = None,
 ) -> LoadReport:
     """One load: the clean job, then, only if it succeeded, the score job for the touched days.
 
     Failures are recorded in the report and raised, so a caller that retries
     (such as a restarted stream) runs the load again. A caller that passes its
-    own ``report`` still has it after a failure.
+    own ``report`` still has it after a failure. With ``undo_root``, a folder for
+    copies of the touched days, the cleaned table is put back when scoring fails.
     """
     report = report or LoadReport(batch=name)
     try:
-        clean_job(spark, batch, cleaned_root, work_root, files_per_day, report)
+        clean_job(spark, batch, cleaned_root, work_root, files_per_day, report, undo_root)
     except Exception as err:
         report.cleaned, report.error = "failed", f"{type(err).__name__}: {err}"
         raise
@@ -155,6 +163,8 @@ def run_load(
         score_job(spark, cleaned_root, scored_root, report.touched_days, rules, files_per_day, report)
     except Exception as err:
         report.scored, report.error = "failed", f"{type(err).__name__}: {err}"
+        if undo_root is not None and report.touched_days:
+            overwrite_days(read_table(spark, undo_root), cleaned_root, files_per_day, report.touched_days)
         raise
     return report
 

@@ -303,3 +303,121 @@ SELECT notice_id, arg_min(object.key, (received_at, event_time)) AS object_key,
              AND contains(arg_min(object.key, (received_at, event_time)), 'raw/transactions')
             THEN 'run' ELSE 'skip' END AS action
 FROM file_events GROUP BY notice_id ORDER BY first_received_at, notice_id"""
+
+
+# Accounts, currencies and rule changes.
+LINKED_ACCOUNTS_SQL = "WITH RECURSIVE " + ",".join((_COERCED, _COMPLETE, _DEDUPED, _CLEANED)) + """
+, uses AS (SELECT DISTINCT user_id, 'device' AS kind, device_id AS v FROM cleaned WHERE trim(device_id, ' ') <> ''
+           UNION SELECT DISTINCT user_id, 'address', ip_address FROM cleaned WHERE trim(ip_address, ' ') <> ''),
+links AS (SELECT DISTINCT a.user_id AS a, b.user_id AS b FROM uses a JOIN uses b USING (kind, v)),
+reach AS (SELECT a AS user_id, b AS other FROM links
+          UNION SELECT r.user_id, l.b FROM reach r JOIN links l ON l.a = r.other),
+grouped AS (SELECT user_id, min(other) AS group_id, count(*) AS group_users FROM reach GROUP BY user_id)
+SELECT * FROM grouped WHERE group_users > 1"""
+
+COUNTRY_HOPS_SQL = _CLEAN_CHAIN + """
+, ordered AS (
+  SELECT transaction_id, user_id, lag(transaction_id) OVER w AS previous_id,
+         lag(transaction_country) OVER w AS from_country, transaction_country AS to_country,
+         epoch_us("timestamp") // 1000000 - lag(epoch_us("timestamp") // 1000000) OVER w AS gap_seconds
+  FROM cleaned WHERE date_partition IS NOT NULL AND transaction_country IS NOT NULL
+  WINDOW w AS (PARTITION BY user_id ORDER BY "timestamp", transaction_id))
+SELECT * FROM ordered WHERE from_country <> to_country"""
+
+USER_VELOCITY_PROFILE_SQL = _SCORE_CHAIN + """
+, peaks AS (SELECT user_id, date_partition, max(txn_count_10min) AS peak FROM scored GROUP BY ALL)
+SELECT user_id, txn_count_10min, count(*) AS txns,
+       (SELECT count(*) FROM peaks p WHERE p.user_id = s.user_id AND p.peak = s.txn_count_10min) AS peak_days
+FROM scored s GROUP BY user_id, txn_count_10min"""
+
+HISTORY_FEATURES_SQL = _SCORE_CHAIN + """
+, pairs AS (
+  SELECT s.transaction_id, count(h.transaction_id) AS n,
+         CAST(sum(CAST(h.amount AS DECIMAL(32,6))) * 1000000 AS HUGEINT) AS units,
+         epoch_us(any_value(s."timestamp")) // 1000000 - epoch_us(max(h."timestamp")) // 1000000 AS idle_seconds,
+         count(DISTINCT h.device_id) AS devices,
+         count(*) FILTER (WHERE h.device_id = s.device_id) AS d,
+         count(*) FILTER (WHERE h.transaction_country = s.transaction_country) AS c,
+         count(*) FILTER (WHERE h.merchant = s.merchant) AS m
+  FROM scored s LEFT JOIN scored h ON h.user_id = s.user_id AND h."timestamp" < s."timestamp" GROUP BY s.transaction_id),
+addresses AS (
+  SELECT s.transaction_id, count(DISTINCT h.user_id) AS users FROM scored s
+  LEFT JOIN scored h ON h.ip_address = s.ip_address AND h."timestamp" < s."timestamp" AND h.user_id <> s.user_id GROUP BY ALL)
+SELECT transaction_id, n AS prior_txns,
+       CASE WHEN n > 0 THEN CAST(sign(units) * ((2 * abs(units) + n * 10000) // (2 * n * 10000)) AS DOUBLE) / 100.0 END AS prior_mean,
+       idle_seconds, devices AS prior_devices,
+       CASE WHEN device_id IS NOT NULL THEN d = 0 END AS new_device,
+       CASE WHEN transaction_country IS NOT NULL THEN c = 0 END AS new_country,
+       CASE WHEN merchant IS NOT NULL THEN m = 0 END AS new_merchant,
+       CASE WHEN ip_address IS NOT NULL THEN users END AS ip_users, is_fraud_label
+FROM scored JOIN pairs USING (transaction_id) JOIN addresses USING (transaction_id)"""
+
+SCORE_IN_DOLLARS_SQL = _SCORE_CHAIN + """
+, coded AS (SELECT *, translate(currency, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS code FROM scored),
+quotes AS (
+  SELECT translate(currency, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS code, quote_id, quoted_at, usd_per_unit
+  FROM fx_quotes WHERE usd_per_unit > 0 AND isfinite(usd_per_unit)),
+priced AS (
+  SELECT c.*, q.quote_id, CASE WHEN c.code = 'USD' THEN c.amount ELSE c.amount * q.usd_per_unit END AS amount_usd
+  FROM coded c LEFT JOIN quotes q ON c.code <> 'USD' AND q.code = c.code AND q.quoted_at <= c."timestamp"
+  QUALIFY row_number() OVER (PARTITION BY c.transaction_id ORDER BY q.quoted_at DESC NULLS LAST, q.quote_id DESC) = 1),
+rescored AS (
+  SELECT *, CAST(flag_geo_anomaly AS INTEGER) * 40 + CAST(amount_usd > 3000 AS INTEGER) * 30 + CAST(flag_velocity AS INTEGER) * 20
+            + CAST(merchant_repeat_count > 3 AND amount_usd > 500 AS INTEGER) * 10 AS score
+  FROM priced)
+SELECT transaction_id, date_partition, amount_usd, quote_id, CAST(score AS INTEGER) AS fraud_score, score >= 40 AS is_flagged_fraud
+FROM rescored"""
+
+RULE_CHANGE_BACKTEST_SQL = _SCORE_CHAIN + """
+, recounted AS (
+  SELECT *, amount > 500 AND count(*) FILTER (WHERE amount > 500) OVER (
+              PARTITION BY user_id, merchant, date_partition ORDER BY "timestamp", transaction_id
+              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) >= 3 AS abuse
+  FROM scored),
+changed AS (
+  SELECT *, fraud_score + 10 * (CAST(abuse AS INTEGER) - CAST(flag_merchant_abuse AS INTEGER)) AS new_score FROM recounted)
+SELECT transaction_id, date_partition, fraud_score AS old_score, CAST(new_score AS INTEGER) AS new_score,
+       is_flagged_fraud AS old_flagged, new_score >= 40 AS new_flagged, is_fraud_label
+FROM changed WHERE fraud_score <> new_score"""
+
+MERCHANT_CATEGORY_DRIFT_SQL = _CLEAN_CHAIN + """
+, counts AS (
+  SELECT merchant, date_partition AS day, merchant_category AS text, count(*) AS n FROM cleaned
+  WHERE date_partition IS NOT NULL AND merchant_category IS NOT NULL GROUP BY ALL),
+days AS (
+  SELECT *, lag(day) OVER w AS day_before, lag(total) OVER w AS total_before
+  FROM (SELECT merchant, day, sum(n) AS total, count(*) AS categories FROM counts GROUP BY ALL)
+  WINDOW w AS (PARTITION BY merchant ORDER BY day)),
+texts AS (
+  SELECT d.merchant, d.day, c.text, c.n AS now, 0 AS before FROM days d JOIN counts c ON c.merchant IS NOT DISTINCT FROM d.merchant AND c.day = d.day
+  UNION ALL
+  SELECT d.merchant, d.day, c.text, 0, c.n FROM days d JOIN counts c ON c.merchant IS NOT DISTINCT FROM d.merchant AND c.day = d.day_before),
+both_days AS (SELECT merchant, day, text, sum(now) AS now, sum(before) AS before FROM texts GROUP BY ALL)
+SELECT d.merchant, d.day AS date_partition, any_value(d.categories) AS categories,
+       CASE WHEN any_value(total_before) > 0 THEN count(*) FILTER (WHERE before = 0) END AS added,
+       CASE WHEN any_value(total_before) > 0 THEN count(*) FILTER (WHERE now = 0) END AS gone,
+       CAST((10000 * sum(abs(now * total_before - before * total)) + any_value(total * total_before))
+            // (2 * any_value(total * total_before)) AS DOUBLE) / 100.0 AS shift_pct
+FROM days d JOIN both_days b ON b.merchant IS NOT DISTINCT FROM d.merchant AND b.day = d.day GROUP BY d.merchant, d.day"""
+
+AUDIT_LANDED_FILES_SQL = _with(_COERCED, _COMPLETE) + f"""
+, records AS (SELECT DISTINCT file_path, {_RECORD} FROM complete),
+equal AS (SELECT DISTINCT file_path, transaction_id FROM (
+  SELECT r.file_path, {_RECORD} FROM records r INTERSECT SELECT f.file_path, {_RECORD} FROM cleaned_store, (SELECT DISTINCT file_path FROM txn_landed) f)),
+ids AS (SELECT DISTINCT file_path, transaction_id FROM records)
+SELECT f.file_path, count(i.transaction_id) AS ids,
+       count(i.transaction_id) FILTER (WHERE i.transaction_id NOT IN (SELECT transaction_id FROM cleaned_store)) AS missing,
+       count(i.transaction_id) FILTER (WHERE i.transaction_id IN (SELECT transaction_id FROM cleaned_store)
+                                       AND (i.file_path, i.transaction_id) NOT IN (SELECT (file_path, transaction_id) FROM equal)) AS differing
+FROM (SELECT DISTINCT file_path FROM txn_landed) f LEFT JOIN ids i USING (file_path) GROUP BY f.file_path"""
+
+# Corrections of the stored tables.
+REPAIRED_STORE_SQL = _with(_STORE_CLEANED, f"""
+repaired AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id {_SURVIVOR_ORDER}) AS rn FROM store_cleaned) WHERE rn = 1)""",
+    _scored_from("repaired")) + "SELECT * FROM scored"
+
+WITHOUT_LARGEST_FILE_SQL = _with("""
+largest AS (SELECT file_path FROM txn_landed GROUP BY file_path ORDER BY count(*) DESC, file_path LIMIT 1)""",
+    _COERCED, _COMPLETE.replace("FROM coerced", "FROM (SELECT * FROM coerced WHERE file_path <> (SELECT file_path FROM largest))"),
+    _DEDUPED, _CLEANED, _scored_from("cleaned")) + "SELECT * FROM scored"

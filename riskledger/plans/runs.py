@@ -14,11 +14,13 @@ recomputes from files, and each read is column-pruned.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskledger.config import DEFAULT_RULES
-from riskledger.operators import approx, bursts, evaluation, model, quality, reports
+from riskledger.operators import accounts, approx, audit, bursts, currency, evaluation, model, quality, reports
 from riskledger.operators import clean as cleaning
 from riskledger.operators import merge as merging
 from riskledger.operators import rules as scoring
@@ -31,6 +33,7 @@ from riskledger.sources import raw as raw_files
 from riskledger.sources import tables
 
 SCORED_VIEW = "scored_transactions"
+DOLLAR_VIEW = "scored_in_dollars"
 
 
 def table_path(root: str, name: str) -> str:
@@ -250,6 +253,52 @@ def fraud_label_model(spark: SparkSession, root: str) -> DataFrame:
     return model.fraud_label_model(scored(spark, root), fresh_folder(spark, "fraud-model"))
 
 
+# Accounts, currencies and rule changes
+
+def linked_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return accounts.linked_accounts(clean_transactions(spark, root))
+
+
+def country_hops(spark: SparkSession, root: str) -> DataFrame:
+    return accounts.country_hops(cleaned(spark, root))
+
+
+def user_velocity_profile(spark: SparkSession, root: str) -> DataFrame:
+    return accounts.user_velocity_profile(scored(spark, root))
+
+
+def staged_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The scored rows as a table in the shared work folder, for reports that read them several times."""
+    staged, _ = jobs.stage_table(spark, scored(spark, root), fresh_folder(spark, "scores"), "scored", SCORED_SCHEMA)
+    return staged
+
+
+def history_features(spark: SparkSession, root: str) -> DataFrame:
+    return accounts.history_features(staged_scores(spark, root))
+
+
+def score_in_dollars(spark: SparkSession, root: str) -> DataFrame:
+    """The converted rows are written as a table and exposed to SQL by name."""
+    quotes = spark.read.parquet(table_path(root, "fx_quotes"))
+    target = fresh_folder(spark, "scored-in-dollars")
+    currency.score_in_dollars(staged_scores(spark, root), quotes).write.parquet(target)
+    return tables.register_table(spark, DOLLAR_VIEW, target)
+
+
+def rule_change_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """What would change if only purchases above 500 counted as repeats at a merchant."""
+    changed = replace(DEFAULT_RULES, merchant_counts_above=DEFAULT_RULES.merchant_amount_above)
+    return scoring.rule_change_backtest(cleaned(spark, root), changed)
+
+
+def merchant_category_drift(spark: SparkSession, root: str) -> DataFrame:
+    return audit.merchant_category_drift(cleaned(spark, root))
+
+
+def audit_landed_files(spark: SparkSession, root: str) -> DataFrame:
+    return audit.audit_landed_files(landed(spark, root), stored_cleaned(spark, root))
+
+
 # Raw files, stored tables and loads
 
 def malformed_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -57,7 +57,7 @@ def duck(root: str):
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("txn_landed", "cleaned_store", "txn_lines", "file_events", "events"):
+    for name in ("txn_landed", "cleaned_store", "txn_lines", "file_events", "fx_quotes", "events"):
         path = os.path.join(root, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

@@ -49,6 +49,14 @@ CASES = [
     ("rebuild_from_raw", ref.SCORED_TRANSACTIONS_SQL, False),
     ("compact_days", ref.COMPACT_DAYS_SQL, False),
     ("route_arrivals", ref.ROUTE_ARRIVALS_SQL, True),
+    ("linked_accounts", ref.LINKED_ACCOUNTS_SQL, False),
+    ("country_hops", ref.COUNTRY_HOPS_SQL, False),
+    ("user_velocity_profile", ref.USER_VELOCITY_PROFILE_SQL, False),
+    ("history_features", ref.HISTORY_FEATURES_SQL, False),
+    ("score_in_dollars", ref.SCORE_IN_DOLLARS_SQL, False),
+    ("rule_change_backtest", ref.RULE_CHANGE_BACKTEST_SQL, False),
+    ("merchant_category_drift", ref.MERCHANT_CATEGORY_DRIFT_SQL, False),
+    ("audit_landed_files", ref.AUDIT_LANDED_FILES_SQL, False),
 ]
 
 
