@@ -23,7 +23,10 @@ from pyspark.sql import functions as F
 from riskledger.llm.rows import span_names
 
 UNDETERMINED = "und"
+#: Letters, and signs like fractions that Python counts among them; see :func:`_words`.
 _LETTERS = re.compile(r"[^\W\d_]+")
+#: Words in a row that a text gives when it can't be learned whole.
+_PASSAGE_WORDS = 50
 #: Longer runs of letters, as in languages without spaces, count as several words.
 _LONGEST_WORD = 64
 #: Texts are parsed together up to this length, each of their words once.
@@ -103,10 +106,21 @@ class SuffixAutomaton:
 @cache
 def _is_letter() -> np.ndarray:
     """For every code point, whether it is a letter."""
-    table = np.zeros(sys.maxunicode + 1, bool)
-    for run in _LETTERS.finditer("".join(map(chr, range(len(table))))):
-        table[run.start() : run.end()] = True
-    return table
+    return np.fromiter((chr(i).isalpha() for i in range(sys.maxunicode + 1)), bool, sys.maxunicode + 1)
+
+
+def _words(text: str) -> list[str]:
+    """The runs of letters of a text in lower case; signs like fractions aren't letters."""
+    return [w for w in _LETTERS.findall(text.lower()) if w.isalpha()]
+
+
+def _spread_passages(words: list[str], chars: int) -> list[str]:
+    """Passages from all over the words, of about so many characters together; all words if they are no more."""
+    total = sum(map(len, words)) + len(words)
+    if total <= chars:
+        return words
+    kept = [i for i in range(-(-len(words) // _PASSAGE_WORDS)) if (i + 1) * chars // total > i * chars // total]
+    return [w for i in kept for w in words[i * _PASSAGE_WORDS : (i + 1) * _PASSAGE_WORDS]]
 
 
 def _marked(words: list[str]) -> str:
@@ -116,21 +130,16 @@ def _marked(words: list[str]) -> str:
 class LanguageModel:
     def __init__(self, labelled: list[tuple[str, str]], chars_per_language: int):
         words: dict[str, list[str]] = defaultdict(list)
-        size: dict[str, int] = defaultdict(int)
         seen: dict[str, int] = defaultdict(int)
         unlearned: dict[str, list[str]] = defaultdict(list)
         for lang, text in labelled:
             seen[lang] += 1
             if seen[lang] % 10 == 2:  # the second, so that two texts are enough
                 unlearned[lang].append(text.lower() + " ")
-                continue
-            for word in _LETTERS.findall(text.lower()):
-                if size[lang] >= chars_per_language:
-                    break
-                words[lang].append(word)
-                size[lang] += len(word) + 1
+            else:
+                words[lang] += _words(text)
         self.languages = sorted(words)
-        self.automata = [SuffixAutomaton(_marked(words[x])) for x in self.languages]
+        self.automata = [SuffixAutomaton(_marked(_spread_passages(words[x], chars_per_language))) for x in self.languages]
         self.bits = np.array([a.phrase_bits for a in self.automata])
         #: For each language, the most bits per letter beside two phrases, by labelled texts that aren't in the automata.
         self.most_bits = np.array([self._usual_bits(i, unlearned[x]) * _MOST_TIMES_USUAL for i, x in enumerate(self.languages)])
@@ -198,22 +207,21 @@ def _cut(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return np.repeat(starts, parts) + before, np.minimum(np.repeat(sizes, parts) - before, _LONGEST_WORD)
 
 
-def labelled_sample(docs: DataFrame, docs_per_language: int, chars_per_document: int) -> DataFrame:
-    """For each language, a fixed number of documents in the order of a hash of their id, cut to the given length."""
+def labelled_sample(docs: DataFrame, docs_per_language: int) -> DataFrame:
+    """For each language, a fixed number of whole documents in the order of a hash of their id."""
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     ids = docs.where("lang is not null and text is not null").select("doc_id", "lang").withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= docs_per_language)
-    rows = docs.select("doc_id", F.substring("text", 1, chars_per_document).alias("text"))
+    rows = docs.select("doc_id", "text")
     return rows.join(F.broadcast(ids), "doc_id").select("lang", "text", "doc_id").distinct()
 
 
 def train_language_model(labelled: DataFrame, docs_per_language: int = 100, chars_per_language: int = 100_000) -> LanguageModel:
     """Fit the automata on a bounded sample of labelled text: ``chars_per_language`` characters for each ``lang``.
 
-    The sample holds ``docs_per_language`` documents, each giving an equal share of the characters at least.
+    They come as short passages from all over ``docs_per_language`` whole documents.
     Rows without label or text teach nothing. With no labelled row at all, every text is undetermined.
     """
-    sample = labelled_sample(labelled, docs_per_language, 20 * chars_per_language // docs_per_language)
-    rows = sample.orderBy("lang", F.xxhash64("doc_id"), "doc_id", "text").collect()
+    rows = labelled_sample(labelled, docs_per_language).orderBy("lang", F.xxhash64("doc_id"), "doc_id", "text").collect()
     return LanguageModel([(r.lang, r.text) for r in rows], chars_per_language)
 
 

@@ -80,6 +80,10 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: in
         encoder, end = library_encoder(definition.value), np.array([end_id], "<u4").tobytes()
 
         def on_slice(rows):
+            if rows is None:
+                # Packing ends a pipeline whose first stages may run next in this worker.
+                encoder.forget()
+                return
             for doc_id, ids in zip(rows["doc_id"], encoder.encode(rows["text"])):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
@@ -88,7 +92,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: in
 
         return on_slice
 
-    return map_rows(docs.select("doc_id", "text"), make, "doc_id long, piece int, start long, length long, ids binary")
+    return map_rows(docs.select("doc_id", "text"), make, "doc_id long, piece int, start long, length long, ids binary", finish=True)
 
 
 def pack(pieces: DataFrame, capacity: int, shares: int) -> DataFrame:

@@ -60,6 +60,8 @@ def map_rows(df: DataFrame, make: Callable[[], Callable[[dict[str, list] | None]
                 yield from _batches(on_slice({n: part.column(i).to_pylist() for i, n in enumerate(part.schema.names)}), fields)
         if finish:
             yield from _batches(on_slice(None), fields)
+        # The worker goes on to other stages, which need the memory.
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import re
 from array import array
+from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _WORDS = re.compile(r"[^\W\d_]+")
@@ -116,17 +117,19 @@ def fit(texts: list[str], toxic: list[int], *, buckets: int = 1 << 17, dims: int
     return ToxicityModel((table @ (softmax[:, 1] - softmax[:, 0])).astype(np.float32), float(bias[0]))
 
 
-def train_toxicity_model(docs: DataFrame, labels: DataFrame, toxic_docs: int = 1500, clean_docs: int = 3000, chars_per_document: int = 12_000) -> ToxicityModel:
-    """Fit on a bounded sample of labelled documents, taken in the order of a hash of their id.
+def train_toxicity_model(docs: DataFrame, labels: DataFrame, toxic_docs: int = 1500, clean_docs: int = 3000) -> ToxicityModel:
+    """Fit on the whole texts of a bounded sample of labelled documents, taken in the order of a hash of their id.
 
     ``labels`` holds ``doc_id`` and ``toxic`` (0 or 1; null teaches nothing). Without both classes the
     model answers the share of toxic labels for every text.
     """
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    most = F.when(F.col("toxic") == 1, toxic_docs).otherwise(clean_docs)
-    chosen = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic").withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= most)
-    rows = docs.select("doc_id", F.substring(F.coalesce("text", F.lit("")), 1, chars_per_document).alias("text")).join(F.broadcast(chosen), "doc_id")
-    sample = rows.select("doc_id", "toxic", "text").distinct().orderBy(F.xxhash64("doc_id"), "doc_id", "text", "toxic").collect()
+    order = F.xxhash64("doc_id"), "doc_id"
+
+    def first(toxic: int, most: int) -> DataFrame:
+        return labels.where((F.col("toxic") == toxic) & F.col("doc_id").isNotNull()).select("doc_id", "toxic").orderBy(*order).limit(most)
+
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(first(1, toxic_docs).union(first(0, clean_docs))), "doc_id")
+    sample = rows.select("doc_id", "toxic", "text").distinct().orderBy(*order, "text", "toxic").collect()
     return fit([r.text for r in sample], [r.toxic for r in sample])
 
 
@@ -139,7 +142,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicit
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(map(shared.value.score, texts), dtype=float)
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series(map(shared.value.score, texts), dtype=float)
+        # The worker goes on to other stages, which need the memory.
+        shared.value.known.clear()
 
     return docs.withColumn(column, score("text"))

@@ -179,3 +179,18 @@ def test_language_model_without_documents(spark):
     assert hidden_markov.score(none, vocabulary, chain).count() == 0
     row = hidden_markov.score(documents(spark, ["some words"]), vocabulary, chain).first()
     assert (row.n_tokens, row.n_known, row.train_tokens) == (3, 0, 0) and math.isfinite(row.score)
+
+
+def test_number_signs_are_no_letters_and_late_words_are_learned(spark):
+    """A word that only stands far behind the beginning of long labelled texts still tells languages and toxicity."""
+    rng = random.Random(31)
+    start = {lang: [sentence(rng, 8000, "ba be bi bo du") for _ in range(3)] for lang in ("aa", "bb")}
+    ends = {"aa": " ".join(["qwxyz"] * 4000), "bb": " ".join(["vjkpf"] * 4000)}
+    rows = [(i * 2 + n, f"{t} {ends[lang]}", lang) for n, lang in enumerate(start) for i, t in enumerate(start[lang])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.train_language_model(docs)
+    asked = ["½", "² ¾ 12", "qwxyz qwxyz qwxyz", "vjkpf vjkpf vjkpf"]
+    assert [p[0] for p in model.predict(asked)] == ["und", "und", "aa", "bb"]
+    labels = spark.createDataFrame([(r[0], int(r[2] == "bb")) for r in rows], "doc_id long, toxic int")
+    toxic = toxicity.train_toxicity_model(docs, labels)
+    assert toxic.score("vjkpf vjkpf vjkpf") > 0.5 > toxic.score("qwxyz qwxyz qwxyz")
