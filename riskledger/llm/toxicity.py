@@ -15,11 +15,14 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _WORDS = re.compile(r"[^\W\d_]+")
 _REMEMBERED_WORDS = 200_000
+#: N-grams of the training words that are looked up together.
+_GRAMS_AT_ONCE = 500_000
 #: Words averaged at once. Abusive words stand alone, so longer passages hide them.
 PASSAGE_WORDS = 3
 
@@ -61,18 +64,18 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(logits.max() + self.bias, -500, 500))))
 
 
-def fit(texts: list[str], toxic: list[int], *, buckets: int = 1 << 17, dims: int = 8, epochs: int = 150, rate: float = 0.05, decay: float = 0.2, seed: int = 7) -> ToxicityModel:
+def fit(texts: list[str] | pa.ChunkedArray, toxic: list[int], *, buckets: int = 1 << 17, dims: int = 8, epochs: int = 150, rate: float = 0.05, decay: float = 0.2, seed: int = 7) -> ToxicityModel:
     """Train embeddings and softmax jointly by full-batch Adam steps on the documents' labels.
 
     Early steps spread a document's label over all of its passages, later ones put it on those that
     the model finds most toxic.
     """
-    if not texts or len(set(toxic)) < 2:
+    if len(set(toxic)) < 2:
         rate_toxic = min(max(float(np.mean(toxic)) if toxic else 0.0, 0.01), 0.99)
         return ToxicityModel(np.zeros(buckets, np.float32), float(np.log(rate_toxic / (1 - rate_toxic))))
     place: dict[str, int] = {}
     token_word, sizes = [], []
-    for text in texts:
+    for text in map(str, texts):
         words = _words(text) or [""]
         token_word.append(np.fromiter((place.setdefault(w, len(place)) for w in words), np.int32, len(words)))
         sizes.append(len(words))
@@ -81,7 +84,10 @@ def fit(texts: list[str], toxic: list[int], *, buckets: int = 1 << 17, dims: int
         grams.extend(subwords(word, buckets))
         ends.append(len(grams))
     gram_at, gram_count = np.frombuffer(grams, np.int32), np.diff(np.frombuffer(ends, np.int32))
-    gram_start = np.concatenate([[0], np.cumsum(gram_count)[:-1]])
+    gram_end = np.cumsum(gram_count)
+    # Words are gone through in blocks, which bounds the memory for their n-grams.
+    edges = np.unique([0, *np.searchsorted(gram_end, np.arange(_GRAMS_AT_ONCE, gram_end[-1], _GRAMS_AT_ONCE)), len(place)])
+    blocks = [(slice(a, b), gram_at[gram_end[a] - gram_count[a] : gram_end[b - 1]]) for a, b in zip(edges[:-1], edges[1:])]
     passages = [-(-n // PASSAGE_WORDS) for n in sizes]
     doc_start = np.concatenate([[0], np.cumsum(passages)[:-1]])
     token_passage = np.concatenate([np.arange(n, dtype=np.int32) // PASSAGE_WORDS + s for n, s in zip(sizes, doc_start)])
@@ -96,7 +102,7 @@ def fit(texts: list[str], toxic: list[int], *, buckets: int = 1 << 17, dims: int
     for step in range(1, epochs + 1):
         direction = softmax[:, 1] - softmax[:, 0]
         slope = table @ direction
-        word = np.add.reduceat(slope[gram_at], gram_start) / gram_count
+        word = np.concatenate([np.add.reduceat(slope[at], np.cumsum(gram_count[w]) - gram_count[w]) for w, at in blocks]) / gram_count
         logits = np.bincount(token_passage, word[token_word]) / passage_size
         sharp = 8.0 * max(0.0, step / epochs - 0.1)
         part = np.exp(np.clip(sharp * (logits - np.maximum.reduceat(logits, doc_start)[passage_doc]), -50, 0))
@@ -105,7 +111,7 @@ def fit(texts: list[str], toxic: list[int], *, buckets: int = 1 << 17, dims: int
         error = (1 / (1 + np.exp(-np.clip(z, -500, 500))) - y) / len(y)
         to_passage = part * error[passage_doc] / passage_size
         to_word = np.bincount(token_word, to_passage[token_passage], len(place)) / gram_count
-        to_bucket = np.bincount(gram_at, np.repeat(to_word, gram_count), buckets)
+        to_bucket = sum(np.bincount(at, np.repeat(to_word[w], gram_count[w]), buckets) for w, at in blocks)
         to_direction = table.T @ to_bucket
         slopes = (np.outer(to_bucket, direction), np.stack([-to_direction, to_direction], 1), np.array([error.sum()]))
         for value, slope_of, (first, second) in zip((table, softmax, bias), slopes, moments):
@@ -129,8 +135,8 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, toxic_docs: int = 1
         return labels.where((F.col("toxic") == toxic) & F.col("doc_id").isNotNull()).select("doc_id", "toxic").orderBy(*order).limit(most)
 
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(first(1, toxic_docs).union(first(0, clean_docs))), "doc_id")
-    sample = rows.select("doc_id", "toxic", "text").distinct().orderBy(*order, "text", "toxic").collect()
-    return fit([r.text for r in sample], [r.toxic for r in sample])
+    sample = rows.select("doc_id", "toxic", "text").distinct().orderBy(*order, "text", "toxic").select("text", "toxic").toArrow()
+    return fit(sample["text"], sample["toxic"].to_pylist())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:
