@@ -5,7 +5,9 @@ many days can be scored in one pass.
 
 Neither count sends a whole (user, day) group to one task. One account can
 hold a large share of all rows; a plain window over it would sort that share
-in a single task. Instead:
+in a single task. For scoring, which needs both counts, each day is cut into
+slices of time (:func:`add_window_counts`). Each count by itself is joined back
+from a small table:
 
 * the ten-minute count is a window over per-second row counts, at most 86,400
   rows per user and day, joined back on (user, day, second);
@@ -122,16 +124,31 @@ def add_window_counts(
     day: str = DAY,
     ts: str = "timestamp",
 ) -> DataFrame:
-    """Add ``txn_count_10min`` and ``merchant_repeat_count`` together.
+    """Add ``txn_count_10min`` and ``merchant_repeat_count`` together, moving the rows only once.
 
-    Both side tables are built from the same input rows, so each is a small
-    aggregate or top-k of the scan, and the input is joined to them in turn.
+    Each user's day is cut into slices of time, so a hot account is spread over
+    many tasks. What a slice must know of earlier ones comes as a few narrow
+    rows: the counts of the last seconds before it, and for each merchant how
+    many payments came before. They take part in both windows and are then dropped.
     """
-    user_keys = ["user_id", day]
-    counts = per_second_trailing_counts(df, ("user_id",), seconds, "txn_count_10min", day, ts)
-    firsts = leading_positions(df, ("user_id", "merchant"), preceding, day, (ts, KEY))
-    with_time = _join_back(df.withColumn("_sec", epoch_second(ts)), counts, [*user_keys, "_sec"]).drop("_sec")
-    joined = _join_back(with_time, firsts, ["user_id", "merchant", day, ts, KEY])
-    return joined.withColumn(
-        "merchant_repeat_count", F.coalesce(F.col("_pos"), F.lit(preceding + 1)).cast("long")
-    ).drop("_pos")
+    length = max(3600, seconds)
+    columns, user_day = df.columns, ["user_id", day]
+    # Rows without a time come last in their day.
+    slice_ = F.coalesce(F.floor(epoch_second(ts) / length), F.lit(1 << 40))
+    rows = df.withColumns({"_sec": epoch_second(ts), "_slice": slice_, "_timed": F.lit(1), "_placed": F.lit(1), "_is_row": F.lit(True)})
+
+    last_seconds = rows.where(F.pmod("_sec", F.lit(length)) >= length - seconds).groupBy(*user_day, "_slice", "_sec").agg(F.count("*").alias("_timed"))
+    before_slice = last_seconds.withColumn("_slice", F.col("_slice") + 1)
+
+    group = ["user_id", "merchant", day]
+    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    per_slice = rows.groupBy(*group, "_slice").agg(F.count("*").alias("_n"))
+    # Their second lies before any that the ten-minute window reaches.
+    repeats = per_slice.select(*group, "_slice", F.sum("_n").over(earlier).alias("_placed"), (F.col("_slice") * length - 2 * seconds).alias("_sec")).where("_placed > 0")
+
+    both = rows.unionByName(before_slice, allowMissingColumns=True).unionByName(repeats, allowMissingColumns=True).repartition(*user_day, "_slice")
+    trailing = Window.partitionBy(*user_day, "_slice").orderBy("_sec").rangeBetween(-seconds, 0)
+    position = Window.partitionBy(*user_day, "_slice", "merchant").orderBy(F.col("_is_row").asc_nulls_first(), F.col(ts).asc_nulls_last(), KEY).rowsBetween(Window.unboundedPreceding, 0)
+    counted = both.withColumn("txn_count_10min", F.sum("_timed").over(trailing)).withColumn("_place", F.sum("_placed").over(position))
+    repeat_count = F.least("_place", F.lit(preceding + 1)).cast("long").alias("merchant_repeat_count")
+    return counted.where("_is_row").select(*columns, "txn_count_10min", repeat_count)

@@ -34,6 +34,8 @@ from riskledger.sources import tables
 
 SCORED_VIEW = "scored_transactions"
 DOLLAR_VIEW = "scored_in_dollars"
+#: Tasks that write one day where all days are written at once, so a large day isn't left to one of them.
+FILES_PER_DAY = 8
 
 
 def table_path(root: str, name: str) -> str:
@@ -180,7 +182,7 @@ def score_transactions(spark: SparkSession, root: str) -> DataFrame:
 def daily_summary(spark: SparkSession, root: str) -> DataFrame:
     """The scored rows are written as a day-partitioned table, exposed to SQL by name, and summarised from it."""
     target = fresh_folder(spark, "scored")
-    tables.write_table(scoring.score_transactions(cleaned(spark, root), DEFAULT_RULES), target)
+    tables.write_table(scoring.score_transactions(cleaned(spark, root), DEFAULT_RULES), target, FILES_PER_DAY)
     tables.register_table(spark, SCORED_VIEW, target, SCORED_SCHEMA)
     return reports.daily_summary(spark.table(SCORED_VIEW))
 
@@ -340,7 +342,7 @@ def merge_scored(spark: SparkSession, root: str) -> DataFrame:
 
 def rebuild_from_raw(spark: SparkSession, root: str) -> DataFrame:
     base = fresh_folder(spark, "rebuild")
-    return jobs.rebuild_from_raw(spark, landed(spark, root), f"{base}/cleaned", f"{base}/scored")
+    return jobs.rebuild_from_raw(spark, landed(spark, root), f"{base}/cleaned", f"{base}/scored", files_per_day=FILES_PER_DAY)
 
 
 def route_arrivals(spark: SparkSession, root: str) -> DataFrame:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from riskledger.operators.rules import score_transactions
-from riskledger.operators.windows import trailing_row_count, trailing_time_count
+from riskledger.operators.windows import add_window_counts, trailing_row_count, trailing_time_count
 from riskledger.schema import CLEANED_SCHEMA
 
 # id, user, time, amount, merchant, country, home, expected 10-minute count, repeat count, score
@@ -75,16 +76,18 @@ def test_rule_boundaries(spark):
         assert row["is_flagged_fraud"] == (None if score is None else score >= 40), tid
 
 
-def test_hot_user_matches_plain_windows(spark):
-    # Made-up hot account: many rows in the same seconds, at few merchants, across midnight.
-    base = dt.datetime(2024, 1, 1, 23, 50, 0)
+@pytest.mark.parametrize("hour", [23, 10])
+@pytest.mark.parametrize("count", [lambda d: trailing_row_count(trailing_time_count(d)), add_window_counts, score_transactions])
+def test_hot_user_matches_plain_windows(spark, count, hour):
+    # Made-up hot account: many rows in the same seconds, at few merchants, across midnight or a full hour.
+    base = dt.datetime(2024, 1, 1, hour, 50, 0)
     rows = []
     for i in range(3000):
         t = base + dt.timedelta(seconds=(i * 7) % 1500, microseconds=i)
         rows.append((f"t{i:05d}", "hot" if i % 3 else f"u{i % 11}", t, float(i % 900), "USD", f"M{i % 3}", "c",
                      "US", "US", "0001", "ip", "d", False, t.date(), t.hour))
     d = spark.createDataFrame(rows, CLEANED_SCHEMA)
-    got = trailing_row_count(trailing_time_count(d))
+    got = count(d)
     w1 = Window.partitionBy("user_id", "date_partition").orderBy(F.unix_seconds("timestamp")).rangeBetween(-600, 0)
     w2 = Window.partitionBy("user_id", "merchant", "date_partition").orderBy("timestamp", "transaction_id").rowsBetween(-5, 0)
     want = d.select("transaction_id", F.count(F.lit(1)).over(w1).alias("a"), F.count(F.lit(1)).over(w2).alias("b"))
@@ -96,4 +99,5 @@ def test_hot_user_matches_plain_windows(spark):
 def test_score_plan_shape(spark):
     plan = score_transactions(cleaned_rows(spark))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert "WindowGroupLimit" in plan
+    # The rows are shuffled once and joined with nothing.
+    assert plan.count("REPARTITION_BY_COL") == 1 and "Join" not in plan
