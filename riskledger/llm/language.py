@@ -30,7 +30,7 @@ _PASSAGE_WORDS = 50
 #: Longer runs of letters, as in languages without spaces, count as several words.
 _LONGEST_WORD = 64
 #: Texts are parsed together up to this length, each of their words once.
-_CHARS_AT_ONCE = 2_000_000
+_CHARS_AT_ONCE = 500_000
 #: Texts in a language need up to this many times the usual bits; those in one never learned mostly need more.
 _MOST_TIMES_USUAL = 1.5
 _CHAR_NAMES = np.random.default_rng(20240302).integers(1, 1 << 63, 1 << 12, dtype=np.uint64)
