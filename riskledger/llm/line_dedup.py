@@ -4,8 +4,9 @@ Short runs of words lead from each later document to the first one that has them
 documents gives a million pairs, not their square. They stand where a line begins or are chosen by their
 content, so a passage shows the same ones wherever it starts. The two documents of a pair are aligned by patience
 diff: lines that stand once in both, in the same order, are fixed points, and the gaps between them are
-aligned the same way. If lines are left over, all runs of words that both have are found, too. What is
-shared is deleted from the later document. A line ends at a line break or after a sentence.
+aligned the same way. Passages inside the lines left over are found by their runs of words, and between two shared
+passages the words are aligned like lines, so a copy with changed words leaves only those. What is shared is
+deleted from the later document. A line ends at a line break or after a sentence.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from dataclasses import dataclass
-from difflib import SequenceMatcher
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -102,51 +103,78 @@ def _rising(points: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return found[::-1]
 
 
-def patience_diff(first: list[int], later: list[int]) -> list[int]:
-    """Places in ``later`` that are aligned with an equal line of ``first``, in rising order."""
+def _numbered(lines: list[int]) -> list[tuple[int, int]]:
+    """Each line with how often it came before, which tells repeated lines apart."""
+    seen: dict[int, count] = {}
+    return [(x, next(seen.setdefault(x, count()))) for x in lines]
+
+
+def patience_diff(first: list[int], later: list[int]) -> list[tuple[int, int]]:
+    """Places in ``first`` and ``later`` of equal lines that are aligned, rising in both.
+
+    In a gap where every common line is repeated, its first occurrences are aligned with each other, then its second ones.
+    """
     aligned, gaps = [], [(0, len(first), 0, len(later))]
     while gaps:
         a, a_end, b, b_end = gaps.pop()
         while a < a_end and b < b_end and first[a] == later[b]:
-            aligned.append(b)
+            aligned.append((a, b))
             a, b = a + 1, b + 1
         while a < a_end and b < b_end and first[a_end - 1] == later[b_end - 1]:
             a_end, b_end = a_end - 1, b_end - 1
-            aligned.append(b_end)
+            aligned.append((a_end, b_end))
         if a == a_end or b == b_end:
             continue
         in_first, in_later = Counter(first[a:a_end]), Counter(later[b:b_end])
         place = {x: i for i, x in enumerate(later[b:b_end], b) if in_later[x] == 1}
         points = _rising([(i, place[x]) for i, x in enumerate(first[a:a_end], a) if in_first[x] == 1 and x in place])
         if points:
-            aligned += [j for _, j in points]
+            aligned += points
             gaps += [(i + 1, k, j + 1, m) for (i, j), (k, m) in zip([(a - 1, b - 1), *points], [*points, (a_end, b_end)])]
         elif in_first.keys() & in_later.keys():
-            blocks = SequenceMatcher(None, first[a:a_end], later[b:b_end], autojunk=False).get_matching_blocks()
-            aligned += [b + j + k for _, j, size in blocks for k in range(size)]
+            place = {x: i for i, x in enumerate(_numbered(later[b:b_end]), b)}
+            aligned += _rising([(i, place[x]) for i, x in enumerate(_numbered(first[a:a_end]), a) if x in place])
     return sorted(aligned)
 
 
-def common_blocks(first: list[int], later: list[int], words: list[int], least_words: int) -> list[int]:
-    """The aligned places of ``later`` that lie in blocks of neighbouring lines with enough words."""
+def common_blocks(first: list[int], later: list[int], words: list[int], least_words: int) -> list[tuple[int, int]]:
+    """The aligned places that lie in blocks of neighbouring lines of ``later`` with enough words."""
     found, block = [], []
-    for at in [*patience_diff(first, later), None]:
-        if block and at != block[-1] + 1:
-            if sum(words[i] for i in block) >= least_words:
+    for pair in [*patience_diff(first, later), None]:
+        if block and (pair is None or pair[1] != block[-1][1] + 1):
+            if sum(words[j] for _, j in block) >= least_words:
                 found += block
             block = []
-        block.append(at)
+        block.append(pair)
     return found
 
 
 def shared_words(first: Words, later: Words, least_words: int) -> np.ndarray:
-    """For each word of ``later``, whether it lies in a passage of enough words that ``first`` has, too."""
-    shared, sizes = np.zeros(len(later.names), bool), np.diff(later.line_at)
-    for at in common_blocks(first.lines.tolist(), later.lines.tolist(), sizes.tolist(), least_words):
-        shared[later.line_at[at] : later.line_at[at + 1]] = True
-    if not shared.all():
-        begins = np.flatnonzero(np.isin(later.runs(least_words), first.runs(least_words)))
-        shared[(begins[:, None] + np.arange(least_words)).ravel()] = True
+    """For each word of ``later``, whether it lies in a passage of enough words that ``first`` has, too.
+
+    Between two such passages, fewer than ``least_words`` changed words don't save the words around them.
+    """
+    partner, sizes = np.full(len(later.names), -1), np.diff(later.line_at)
+    for i, j in common_blocks(first.lines.tolist(), later.lines.tolist(), sizes.tolist(), least_words):
+        partner[later.line_at[j] : later.line_at[j + 1]] = np.arange(first.line_at[i], first.line_at[i + 1])
+    runs, wanted = first.runs(least_words), later.runs(least_words)
+    if len(runs) and (partner < 0).any():
+        order = np.argsort(runs, kind="stable")
+        found = order[np.minimum(np.searchsorted(runs, wanted, sorter=order), len(runs) - 1)]
+        begins = np.flatnonzero(runs[found] == wanted)
+        for i in range(least_words):
+            free = partner[begins + i] < 0
+            partner[begins[free] + i] = found[begins[free]] + i
+    shared = partner >= 0
+    # A longer gap has more changes or a run of its own.
+    longest = least_words * least_words
+    for begin, end in _spans(~shared).reshape(-1, 2).tolist():
+        if 0 < begin and end < len(shared) and end - begin < longest:
+            a, a_end = partner[begin - 1] + 1, partner[end]
+            if a < a_end < a + longest:
+                aligned = patience_diff(first.names[a:a_end].tolist(), later.names[begin:end].tolist())
+                if max(a_end - a, end - begin) - len(aligned) < least_words:
+                    shared[[begin + j for _, j in aligned]] = True
     return shared
 
 
@@ -181,7 +209,8 @@ def delete_repeated_lines(docs: DataFrame, least_words: int = BLOCK_WORDS) -> Da
     """All rows and columns of ``docs``, with ``text`` freed of passages that an earlier document has.
 
     Documents are ordered by ``doc_id``. Adds ``n_lines`` and ``n_deleted``, the lines that lost words. A passage
-    has ``least_words`` words or more and may begin and end inside a line. Of passages with at least twice as many
+    has ``least_words`` words or more and may begin and end inside a line; between two passages that follow each other
+    in both documents with fewer changed words than that, only the changed words stay. Of passages with at least twice as many
     words, fewer than ``least_words`` stay at either end; a shorter one is found if it begins with a line
     or holds a run chosen by its content. Words are compared as written, whatever white space is
     between them. Passages that repeat within one document only stay, as do null and empty texts.
@@ -200,7 +229,7 @@ def delete_repeated_lines(docs: DataFrame, least_words: int = BLOCK_WORDS) -> Da
     described = staged(map_rows(texts, describe, "doc_id long, version long, anchors array<long>"), "document-anchors")
     anchored = described.withColumn("version", version).select(F.struct("doc_id", "version").alias("doc"), F.explode("anchors").alias("anchor")).where("anchor is not null").repartition("anchor")
     first = anchored.groupBy("anchor").agg(F.min("doc").alias("first"), F.count("*").alias("n")).where("n > 1").select("anchor", "first")
-    pairs = anchored.join(first, "anchor").where("doc != first").select("doc", "first").distinct()
+    pairs = staged(anchored.join(first, "anchor").where("doc != first").select("doc", "first").distinct(), "document-pairs")
 
     def align():
         def on_slice(r):
@@ -210,10 +239,13 @@ def delete_repeated_lines(docs: DataFrame, least_words: int = BLOCK_WORDS) -> Da
 
         return on_slice
 
-    texts = texts.dropDuplicates(["doc"])
+    # Stored, so that Spark knows how small it is before it would move all texts to find the few in a pair.
+    paired = staged(pairs.select("doc.version").union(pairs.select("first.version")).distinct(), "paired-versions")
+    texts = staged(texts.join(paired, F.col("doc.version") == paired.version, "left_semi").dropDuplicates(["doc"]), "paired-texts")
     both = pairs.join(texts.select(F.col("doc").alias("first"), F.col("text").alias("first_text")), "first").join(texts, "doc").select("doc", "first_text", "text")
     deleted = map_rows(both, align, "doc_id long, version long, spans array<int>")
     deleted = deleted.withColumn("version", version).groupBy(F.struct("doc_id", "version").alias("_doc")).agg(F.flatten(F.collect_list("spans")).alias("_spans"))
+    deleted = staged(deleted, "deleted-passages")
 
     @F.pandas_udf("text string, n_deleted int")
     def cut(text: pd.Series, spans: pd.Series) -> pd.DataFrame:

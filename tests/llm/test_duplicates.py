@@ -102,11 +102,57 @@ def test_near_vectors_equal_brute_force(spark):
 
 
 def test_patience_diff_fixes_unique_lines_first():
-    assert line_dedup.patience_diff([1, 2, 3, 4], [9, 1, 2, 8, 4]) == [1, 2, 4]
-    assert line_dedup.patience_diff([1, 1, 5, 1], [1, 5, 1, 1]) == [0, 1, 3]
+    assert line_dedup.patience_diff([1, 2, 3, 4], [9, 1, 2, 8, 4]) == [(0, 1), (1, 2), (3, 4)]
+    assert [j for _, j in line_dedup.patience_diff([1, 1, 5, 1], [1, 5, 1, 1])] == [0, 1, 3]
     assert line_dedup.patience_diff([], [1]) == []
 
 
+def test_patience_diff_aligns_equal_lines_in_rising_order():
+    rng = random.Random(15)
+    for _ in range(300):
+        a, b = ([rng.randrange(rng.choice([2, 5, 40])) for _ in range(rng.randrange(30))] for _ in range(2))
+        pairs = line_dedup.patience_diff(a, b)
+        assert all(a[i] == b[j] for i, j in pairs) and bool(pairs) == bool(set(a) & set(b))
+        assert all(i < k and j < m for (i, j), (k, m) in zip(pairs, pairs[1:]))
+
+
+def test_texts_of_two_repeated_lines_are_aligned_by_occurrence():
+    pairs = line_dedup.patience_diff([0, 1] * 20_000 + [2], [3] + [1, 0] * 20_000)
+    assert len(pairs) == 20_000
+
+
+def test_shared_words_hold_all_common_runs():
+    """All that brute force finds is shared; further words lie in lines or between passages that are aligned."""
+    rng = random.Random(16)
+    for _ in range(60):
+        pool = [sentence(rng, rng.randint(3, 25)) + rng.choice([".", "", "\n"]) for _ in range(8)]
+        a, b = (" ".join(rng.choices(pool, k=6) + [sentence(rng, 5)]) for _ in range(2))
+        first, later = a.split(), b.split()
+        runs = {tuple(first[i : i + 10]) for i in range(len(first) - 9)}
+        want = {i + k for i in range(len(later) - 9) if tuple(later[i : i + 10]) in runs for k in range(10)}
+        got = set(np.flatnonzero(line_dedup.shared_words(line_dedup.Words.of(a), line_dedup.Words.of(b), 10)).tolist())
+        assert want <= got and all(later[i] in first for i in got)
+
+
+def test_copies_with_changed_words_leave_only_those(spark):
+    """No run of ten words holds the words between the changes; only their alignment shows that they are copied."""
+    rng = random.Random(17)
+    left, right, own = sentence(rng, 30), sentence(rng, 30), sentence(rng, 12)
+    between = [sentence(rng, 6, "fa fe fi fo fu") for _ in range(3)]
+    texts = [f"{left} one {between[0]} two {between[1]} three {between[2]} {right}", f"{own} {left} FIRST {between[0]} SECOND {between[1]} THIRD {between[2]} {right}"]
+    got = {r.doc_id: r.text for r in line_dedup.delete_repeated_lines(documents(spark, texts)).collect()}
+    assert got == {0: texts[0], 1: f"{own} FIRST SECOND THIRD"}
+
+
+def test_short_phrases_between_shared_passages_stay_in_other_text(spark):
+    """Two documents with the same head and foot keep their own bodies, common phrases included."""
+    rng = random.Random(18)
+    head, foot, phrase = sentence(rng, 30), sentence(rng, 30), sentence(rng, 6)
+    bodies = [f"{sentence(rng, 40, s)} {phrase} {sentence(rng, 40, s)}" for s in ("fa fe fi fo fu", "ra re ri ro ru")]
+    got = {r.doc_id: r.text for r in line_dedup.delete_repeated_lines(documents(spark, [f"{head} {b} {foot}" for b in bodies])).collect()}
+    assert got == {0: f"{head} {bodies[0]} {foot}", 1: bodies[1]}
+
+
 def test_repeated_passages_stay_only_in_the_first_document(spark):
     rng = random.Random(8)
     passage = "\n".join(sentence(rng, 15) for _ in range(4))
