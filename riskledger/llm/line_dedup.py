@@ -218,16 +218,15 @@ def delete_repeated_lines(docs: DataFrame, least_words: int = BLOCK_WORDS) -> Da
     columns may have any name except these two, which are replaced.
     """
     kept = [c for c in docs.columns if c not in ("n_lines", "n_deleted")]
-    key = F.struct("doc_id", F.xxhash64("text").alias("version"))
-    # Never null, as in the key above: keys of unlike types would be cast, and all texts shuffled once more.
-    version = F.coalesce("version", F.lit(0))
+    # Both parts may be null, as in stored tables: keys of unlike types would be cast, and all texts shuffled once more.
+    key = F.struct("doc_id", F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("version"))
     texts = docs.where("text is not null").select(key.alias("doc"), "text")
 
     def describe():
         return lambda r: [(d["doc_id"], d["version"], anchors(Words.of(t), least_words).view(np.int64)) for d, t in zip(r["doc"], r["text"])]
 
     described = staged(map_rows(texts, describe, "doc_id long, version long, anchors array<long>"), "document-anchors")
-    anchored = described.withColumn("version", version).select(F.struct("doc_id", "version").alias("doc"), F.explode("anchors").alias("anchor")).where("anchor is not null").repartition("anchor")
+    anchored = described.select(F.struct("doc_id", "version").alias("doc"), F.explode("anchors").alias("anchor")).where("anchor is not null").repartition("anchor")
     first = anchored.groupBy("anchor").agg(F.min("doc").alias("first"), F.count("*").alias("n")).where("n > 1").select("anchor", "first")
     pairs = staged(anchored.join(first, "anchor").where("doc != first").select("doc", "first").distinct(), "document-pairs")
 
@@ -240,11 +239,11 @@ def delete_repeated_lines(docs: DataFrame, least_words: int = BLOCK_WORDS) -> Da
         return on_slice
 
     # Stored, so that Spark knows how small it is before it would move all texts to find the few in a pair.
-    paired = staged(pairs.select("doc.version").union(pairs.select("first.version")).distinct(), "paired-versions")
-    texts = staged(texts.join(paired, F.col("doc.version") == paired.version, "left_semi").dropDuplicates(["doc"]), "paired-texts")
+    paired = staged(pairs.select("doc").union(pairs.select("first")).distinct(), "paired-documents")
+    texts = texts.join(paired, "doc", "left_semi").dropDuplicates(["doc"])
     both = pairs.join(texts.select(F.col("doc").alias("first"), F.col("text").alias("first_text")), "first").join(texts, "doc").select("doc", "first_text", "text")
     deleted = map_rows(both, align, "doc_id long, version long, spans array<int>")
-    deleted = deleted.withColumn("version", version).groupBy(F.struct("doc_id", "version").alias("_doc")).agg(F.flatten(F.collect_list("spans")).alias("_spans"))
+    deleted = deleted.groupBy(F.struct("doc_id", "version").alias("_doc")).agg(F.flatten(F.collect_list("spans")).alias("_spans"))
     deleted = staged(deleted, "deleted-passages")
 
     @F.pandas_udf("text string, n_deleted int")
