@@ -1,8 +1,8 @@
 """Toxicity scores from averaged subword embeddings under a linear softmax.
 
-A word is the average of the embeddings of its character n-grams, a passage the average of its
-words, and a document is as toxic as its most toxic passage, so a few abusive words are not diluted
-by a long clean text. Misspelt and newly coined words share n-grams with known ones. Embeddings and
+A word is the average of the embeddings of its character n-grams, and a document is as toxic as its three
+most toxic words on average: a few abusive words are not diluted by a long clean text, and one odd word
+doesn't condemn it. Misspelt and newly coined words share n-grams with known ones. Embeddings and
 softmax weights are trained together.
 """
 
@@ -23,14 +23,14 @@ _WORDS = re.compile(r"[^\W\d_]+")
 _REMEMBERED_WORDS = 200_000
 #: N-grams of the training words that are looked up together.
 _GRAMS_AT_ONCE = 500_000
-#: Words averaged at once. Abusive words stand alone, so longer passages hide them.
-PASSAGE_WORDS = 3
+#: The most toxic words of a text that its score averages; shorter texts have fewer.
+STRONGEST_WORDS = 3
 
 
 def subwords(word: str, buckets: int) -> list[int]:
-    """Hash buckets of the whole marked word and of its character n-grams of three to five letters."""
+    """Hash buckets of the whole marked word and of its character n-grams of three to six letters."""
     marked = f"<{word}>"
-    found = {marked} | {marked[i : i + n] for n in (3, 4, 5) for i in range(len(marked) - n + 1)}
+    found = {marked} | {marked[i : i + n] for n in (3, 4, 5, 6) for i in range(len(marked) - n + 1)}
     return [crc32(g.encode()) % buckets for g in found]
 
 
@@ -50,7 +50,7 @@ class ToxicityModel:
         return float(self.slope[at].sum()) / len(at)
 
     def score(self, text: str | None) -> float:
-        """Probability of the toxic class for the most toxic passage of the whole text."""
+        """Probability of the toxic class for the most toxic words of the whole text."""
         words, known = _words(text), self.known
         if new := set(words).difference(known):
             if len(known) + len(new) > _REMEMBERED_WORDS:
@@ -58,17 +58,17 @@ class ToxicityModel:
                 new = set(words)
             for w in new:
                 known[w] = self._word(w)
-        at = np.fromiter(map(known.__getitem__, words), np.float64, len(words))
-        starts = np.arange(0, max(len(words), 1), PASSAGE_WORDS)
-        logits = np.add.reduceat(at, starts) / np.minimum(PASSAGE_WORDS, len(words) - starts) if words else np.zeros(1)
-        return float(1 / (1 + np.exp(-np.clip(logits.max() + self.bias, -500, 500))))
+        logits = np.fromiter(map(known.__getitem__, words), np.float64, len(words)) if words else np.zeros(1)
+        if len(logits) > STRONGEST_WORDS:
+            logits = np.partition(logits, -STRONGEST_WORDS)[-STRONGEST_WORDS:]
+        return float(1 / (1 + np.exp(-np.clip(logits.mean() + self.bias, -500, 500))))
 
 
 def fit(texts: list[str] | pa.ChunkedArray, toxic: list[int], *, buckets: int = 1 << 17, dims: int = 8, epochs: int = 150, rate: float = 0.05, decay: float = 0.2, seed: int = 7) -> ToxicityModel:
     """Train embeddings and softmax jointly by full-batch Adam steps on the documents' labels.
 
-    Early steps spread a document's label over all of its passages, later ones put it on those that
-    the model finds most toxic.
+    Early steps spread a document's label over all of its words, later ones put it ever more on those that
+    the model finds most toxic, and the last fifth on the few that a score averages.
     """
     if len(set(toxic)) < 2:
         rate_toxic = min(max(float(np.mean(toxic)) if toxic else 0.0, 0.01), 0.99)
@@ -88,12 +88,10 @@ def fit(texts: list[str] | pa.ChunkedArray, toxic: list[int], *, buckets: int =
     # Words are gone through in blocks, which bounds the memory for their n-grams.
     edges = np.unique([0, *np.searchsorted(gram_end, np.arange(_GRAMS_AT_ONCE, gram_end[-1], _GRAMS_AT_ONCE)), len(place)])
     blocks = [(slice(a, b), gram_at[gram_end[a] - gram_count[a] : gram_end[b - 1]]) for a, b in zip(edges[:-1], edges[1:])]
-    passages = [-(-n // PASSAGE_WORDS) for n in sizes]
-    doc_start = np.concatenate([[0], np.cumsum(passages)[:-1]])
-    token_passage = np.concatenate([np.arange(n, dtype=np.int32) // PASSAGE_WORDS + s for n, s in zip(sizes, doc_start)])
+    doc_start = np.cumsum(sizes) - sizes
     token_word = np.concatenate(token_word)
-    passage_size = np.bincount(token_passage)
-    passage_doc = np.repeat(np.arange(len(texts)), passages)
+    token_doc = np.repeat(np.arange(len(texts), dtype=np.int32), sizes)
+    place_in_doc = np.arange(len(token_doc)) - doc_start[token_doc]
     y = np.asarray(toxic, float)
 
     rng = np.random.default_rng(seed)
@@ -103,14 +101,17 @@ def fit(texts: list[str] | pa.ChunkedArray, toxic: list[int], *, buckets: int =
         direction = softmax[:, 1] - softmax[:, 0]
         slope = table @ direction
         word = np.concatenate([np.add.reduceat(slope[at], np.cumsum(gram_count[w]) - gram_count[w]) for w, at in blocks]) / gram_count
-        logits = np.bincount(token_passage, word[token_word]) / passage_size
-        sharp = 8.0 * max(0.0, step / epochs - 0.1)
-        part = np.exp(np.clip(sharp * (logits - np.maximum.reduceat(logits, doc_start)[passage_doc]), -50, 0))
-        part /= np.add.reduceat(part, doc_start)[passage_doc]
+        logits = word[token_word]
+        if step <= 0.8 * epochs:
+            sharp = 8.0 * max(0.0, step / epochs - 0.1)
+            part = np.exp(np.clip(sharp * (logits - np.maximum.reduceat(logits, doc_start)[token_doc]), -50, 0))
+        else:
+            part = np.empty(len(logits))
+            part[np.lexsort((-logits, token_doc))] = place_in_doc < STRONGEST_WORDS
+        part /= np.add.reduceat(part, doc_start)[token_doc]
         z = np.add.reduceat(part * logits, doc_start) + bias[0]
         error = (1 / (1 + np.exp(-np.clip(z, -500, 500))) - y) / len(y)
-        to_passage = part * error[passage_doc] / passage_size
-        to_word = np.bincount(token_word, to_passage[token_passage], len(place)) / gram_count
+        to_word = np.bincount(token_word, part * error[token_doc], len(place)) / gram_count
         to_bucket = sum(np.bincount(at, np.repeat(to_word[w], gram_count[w]), buckets) for w, at in blocks)
         to_direction = table.T @ to_bucket
         slopes = (np.outer(to_bucket, direction), np.stack([-to_direction, to_direction], 1), np.array([error.sum()]))
@@ -142,7 +143,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, toxic_docs: int = 1
 def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:
     """``docs`` with one more column: the probability that the whole text is toxic. Only ``text`` is read.
 
-    Null texts and texts without a letter get the score of a passage without evidence. A column of the same
+    Null texts and texts without a letter get the score of a text without evidence. A column of the same
     name is replaced; rows are neither moved nor merged.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
