@@ -3,7 +3,7 @@
 Latent states emit word classes. Each frequent word is a class of its own; the others share classes by
 their first and last bytes, and within a class a word has its smoothed share of the corpus counts. So
 the tables of the chain have a fixed size, while the word counts grow with the corpus and stay distributed.
-Baum-Welch steps add up expected counts over the partitions. The scaled forward recursion then gives the
+The classes of all texts are stored once; Baum-Welch steps over them add up expected counts over the partitions. The scaled forward recursion then gives the
 exact likelihood of each whole text.
 """
 
@@ -12,12 +12,13 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskledger.llm.rows import ascii_words, staged
@@ -30,7 +31,8 @@ STARTING_DOCS, STARTING_STEPS = 400, 12
 #: Steps over the whole corpus end when one raises the log likelihood by less than this share.
 LEAST_RISE = 0.001
 _END = b"\n"
-#: Training cuts longer texts into parts of this many words; scoring never does.
+#: Training cuts longer texts into parts of this many words; scoring never does. Parts after the first begin in the
+#: states that the chain settles in, so only one in this many steps from word to word is left out.
 _PART_WORDS = 400
 _WORDS_AT_ONCE = 400_000
 _SMOOTHING = 0.01
@@ -76,10 +78,24 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _level() -> Column:
+    return F.floor(F.log2("n") * 16)
+
+
+def _least_level(counts: DataFrame) -> int:
+    """A level of counts at which there are enough frequent words, so that tasks send hardly any others."""
+    words = 0
+    for r in counts.groupBy(_level().alias("level")).count().orderBy(F.desc("level")).collect():
+        words += r["count"]
+        if words >= FREQUENT_WORDS:
+            return r["level"]
+    return 0
+
+
 def learn_vocabulary(docs: DataFrame) -> Vocabulary:
     counts = staged(count_words(docs), "word-counts")
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()
+    top = counts.where(_level() >= _least_level(counts)).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()
     frequent = {bytes(r.word): (i, r.n) for i, r in enumerate(top)}
     known = docs.sparkSession.sparkContext.broadcast(set(frequent))
 
@@ -110,6 +126,10 @@ class Chain:
         start, step = start + _SMOOTHING, step + _SMOOTHING
         return Chain(start / start.sum(), step / step.sum(1, keepdims=True), emit / emit.sum(0))
 
+    def settled(self) -> np.ndarray:
+        """The share of each state far behind the beginning of a text."""
+        return self.start @ np.linalg.matrix_power(self.step, 1024)
+
 
 def _columns(sequences: list[np.ndarray]) -> list[np.ndarray]:
     """The words of many texts by their place, for texts sorted by falling length."""
@@ -138,18 +158,22 @@ def expected_counts(chain: Chain, sequences: list[np.ndarray], classes: int) ->
     return _counts_and_likelihood(chain, sequences, classes)[:3]
 
 
-def _counts_and_likelihood(chain: Chain, sequences: list[np.ndarray], classes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
-    columns = _columns(sorted(sequences, key=len, reverse=True))
+def _counts_and_likelihood(chain: Chain, sequences: list[np.ndarray], classes: int, begins: list[bool] | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """Expected counts and the log likelihood; ``begins`` tells which sequences begin a text (all by default)."""
+    order = sorted(range(len(sequences)), key=lambda i: -len(sequences[i]))
+    columns = _columns([sequences[i] for i in order])
+    first = np.ones(len(order), bool) if begins is None else np.asarray(begins)[order]
+    emitted = [chain.emit[words] for words in columns]
     forward, scales = [], []
-    for words in columns:
-        state = chain.emit[words] * (forward[-1][: len(words)] @ chain.step if forward else chain.start)
+    for here in emitted:
+        state = here * (forward[-1][: len(here)] @ chain.step if forward else np.where(first[:, None], chain.start, chain.settled()))
         scales.append(state.sum(1, keepdims=True))
         forward.append(state / scales[-1])
     step, behind, shares = np.zeros_like(chain.step), np.ones_like(forward[-1]), []
     for t in range(len(columns) - 1, -1, -1):
         here = np.ones_like(forward[t])
         if t + 1 < len(columns):
-            ahead = chain.emit[columns[t + 1]] * behind / scales[t + 1]
+            ahead = emitted[t + 1] * behind / scales[t + 1]
             step += forward[t][: len(ahead)].T @ ahead
             here[: len(ahead)] = ahead @ chain.step.T
         behind = here
@@ -157,11 +181,12 @@ def _counts_and_likelihood(chain: Chain, sequences: list[np.ndarray], classes: i
     shares.reverse()
     flat, share = np.concatenate(columns), np.concatenate(shares)
     emit = np.stack([np.bincount(flat, share[:, k], classes) for k in range(share.shape[1])], 1)
-    return shares[0].sum(0), step * chain.step, emit, float(sum(np.log(x).sum() for x in scales))
+    return shares[0][first].sum(0), step * chain.step, emit, float(sum(np.log(x).sum() for x in scales))
 
 
-def _parts(classes: np.ndarray) -> list[np.ndarray]:
-    return [classes[i : i + _PART_WORDS] for i in range(0, len(classes), _PART_WORDS)]
+def _parts(classes: np.ndarray) -> list[tuple[np.ndarray, bool]]:
+    """A text's parts, and whether each is the first."""
+    return [(classes[i : i + _PART_WORDS], i == 0) for i in range(0, len(classes), _PART_WORDS)]
 
 
 class _Classes:
@@ -171,15 +196,37 @@ class _Classes:
         self.own = {w: i for w, (i, _) in frequent.items()}
 
     def __call__(self, words: list[bytes]) -> np.ndarray:
-        own, first = self.own, len(self.own)
-        return np.array([i if (i := own.get(w)) is not None else first + _shared_class(w) for w in words], np.int32)
+        found = np.fromiter(map(self.own.get, words, repeat(-1)), np.int32, len(words))
+        for i in np.flatnonzero(found < 0).tolist():
+            found[i] = len(self.own) + _shared_class(words[i])
+        return found
+
 
+def word_classes(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``key``, a hash of each row's id and text, and ``classes``, the classes of its words as 32-bit integers."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary.frequent)
 
-def _starting_chain(vocabulary: Vocabulary, texts: list[str | None], states: int, prior: np.ndarray) -> Chain:
-    """A first chain from a few documents: states begin as documents that are least like those before them."""
-    of, classes = _Classes(vocabulary.frequent), vocabulary.classes
-    docs = [of(_tokens(t)) for t in texts] or [of([_END])]
-    docs = sorted(docs, key=len, reverse=True)[: max(states, len(docs) // 2)] + [d for d in docs if len(d) == 1][:1]
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        of = _Classes(shared.value)
+        for batch in batches:
+            found = [of(_tokens(text.as_py())).tobytes() for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], names=["key", "classes"])
+
+    return docs.select(F.xxhash64("doc_id", "text").alias("key"), "text").mapInArrow(look_up, "key long, classes binary")
+
+
+def _starting_texts(texts: DataFrame) -> list[np.ndarray]:
+    """The classes of a few whole texts, each text once, chosen by their hash."""
+    keys = texts.select("key").distinct().orderBy("key").limit(STARTING_DOCS)
+    rows = texts.join(F.broadcast(keys), "key", "left_semi").dropDuplicates(["key"]).collect()
+    return [np.frombuffer(r.classes, np.int32) for r in sorted(rows, key=lambda r: r.key)]
+
+
+def _starting_chain(vocabulary: Vocabulary, texts: list[np.ndarray], states: int, prior: np.ndarray) -> Chain:
+    """A first chain from a few documents: states begin as longer documents that are least like those before them."""
+    classes = vocabulary.classes
+    texts = texts or [_Classes(vocabulary.frequent)([_END])]
+    docs = sorted(texts, key=len, reverse=True)[: max(states, len(texts) // 2)]
     chosen: list[np.ndarray] = []
     nearest = np.full(len(docs), -np.inf)
     at = 0
@@ -190,27 +237,26 @@ def _starting_chain(vocabulary: Vocabulary, texts: list[str | None], states: int
         at = int(np.argmin(nearest))
     step = np.full((states, states), 0.1 / states) + 0.9 * np.eye(states)
     chain = Chain(np.full(states, 1 / states), step / step.sum(1, keepdims=True), np.stack(chosen, 1))
-    parts = [p for d in docs for p in _parts(d)]
+    parts, begins = zip(*(p for d in texts for p in _parts(d)))
     for _ in range(STARTING_STEPS):
-        chain = Chain.of_counts(*expected_counts(chain, parts, classes), prior)
+        chain = Chain.of_counts(*_counts_and_likelihood(chain, parts, classes, begins)[:3], prior)
     return chain
 
 
-def _corpus_step(docs: DataFrame, vocabulary: Vocabulary, chain: Chain, prior: np.ndarray) -> tuple[Chain, float]:
-    """The chain after one Baum-Welch step over all texts, and their log likelihood before it.
+def _corpus_step(texts: DataFrame, chain: Chain, prior: np.ndarray) -> tuple[Chain, float]:
+    """The chain after one Baum-Welch step over the classes of all texts, and their log likelihood before it.
 
     Tasks sum their expected counts, Spark sums those of the tasks.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary.frequent, chain))
-    states, classes = chain.step.shape[0], vocabulary.classes
+    shared = texts.sparkSession.sparkContext.broadcast(chain)
+    classes, states = chain.emit.shape
     names = ["row", *(f"s{k}" for k in range(states))]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, now = shared.value
-        of, total, held, size = _Classes(frequent), np.zeros((classes + states + 2, states)), [], 0
+        total, held, size = np.zeros((classes + states + 2, states)), [], 0
 
         def add() -> None:
-            start, step, emit, likelihood = _counts_and_likelihood(now, held, classes)
+            start, step, emit, likelihood = _counts_and_likelihood(shared.value, [p for p, _ in held], classes, [begins for _, begins in held])
             total[:classes] += emit
             total[classes:-2] += step
             total[-2] += start
@@ -218,9 +264,9 @@ def _corpus_step(docs: DataFrame, vocabulary: Vocabulary, chain: Chain, prior: n
 
         for batch in batches:
             for text in batch.column(0):
-                new = _parts(of(_tokens(text.as_py())))
-                held += new
-                size += sum(map(len, new))
+                words = np.frombuffer(text.as_py(), np.int32)
+                held += _parts(words)
+                size += len(words)
                 if size > _WORDS_AT_ONCE:
                     add()
                     held, size = [], 0
@@ -229,7 +275,7 @@ def _corpus_step(docs: DataFrame, vocabulary: Vocabulary, chain: Chain, prior: n
         some = np.flatnonzero(total.any(1))
         yield pa.RecordBatch.from_arrays([pa.array(some), *(pa.array(total[some, k]) for k in range(states))], names=names)
 
-    counted = docs.select("text").mapInArrow(count, ", ".join(["row long", *(f"{n} double" for n in names[1:])]))
+    counted = texts.select("classes").mapInArrow(count, ", ".join(["row long", *(f"{n} double" for n in names[1:])]))
     rows = counted.groupBy("row").agg(*(F.sum(n).alias(n) for n in names[1:])).toPandas()
     total = np.zeros((classes + states + 2, states))
     total[rows["row"].to_numpy()] = rows[names[1:]].to_numpy()
@@ -248,12 +294,11 @@ def train(docs: DataFrame, states: int = STATES, least_rise: float = LEAST_RISE)
     prior[:first] = [n + 1 for _, n in vocabulary.frequent.values()]
     prior[first:] = vocabulary.class_size
     prior /= prior.sum()
-    sample = docs.join(F.broadcast(docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(STARTING_DOCS)), "doc_id", "left_semi")
-    texts = [r.text for r in sample.select("doc_id", F.substring("text", 1, 20_000).alias("text")).orderBy("doc_id", "text").limit(STARTING_DOCS).collect()]
-    chain = _starting_chain(vocabulary, texts, states, prior)
+    texts = staged(word_classes(docs, vocabulary), "word-classes")
+    chain = _starting_chain(vocabulary, _starting_texts(texts), states, prior)
     before = -np.inf
     while True:
-        chain, likelihood = _corpus_step(docs, vocabulary, chain, prior)
+        chain, likelihood = _corpus_step(texts, chain, prior)
         if likelihood - before <= least_rise * abs(likelihood):
             return vocabulary, chain
         before = likelihood
