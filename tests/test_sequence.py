@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
+import os
 import random
+from dataclasses import replace
 from functools import reduce
 
+import pytest
+
 from riskledger.plans import jobs
-from riskledger.schema import CLEANED_SCHEMA, SCORED_SCHEMA
+from riskledger.schema import CLEANED_SCHEMA, RECORD_FIELDS, SCORED_SCHEMA
 from riskledger.sources import tables
+from riskledger.streaming import ingest
 from tests.test_storage import _record, landed, scratch
 
 
@@ -49,3 +55,29 @@ def test_files_in_one_pass_equal_single_loads(spark):
     assert [key(r) for r in together] == [key(r) for r in one_by_one[2:]]
     for part, schema in (("c", CLEANED_SCHEMA), ("s", SCORED_SCHEMA)):
         assert table_rows(spark, f"{base}/all/{part}", schema) == table_rows(spark, f"{base}/one/{part}", schema)
+
+
+def test_waiting_files_are_streamed_together_with_the_alerts_of_single_loads(spark):
+    """Made-up files, streamed one at a time and all at once, and once more after a stop before the summary."""
+    base = scratch()
+    found = {}
+    for i, rows in enumerate(made_up_files(spark, 5, 11)):
+        path = f"{base}/landing/raw/transactions/year=2024/month=01/day=06/b{i}.json"
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w") as fh:
+            fh.writelines(json.dumps({f: r[f] for f in RECORD_FIELDS if r[f] is not None}) + "\n" for r in rows.collect())
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    for files in (1, 1000):
+        root = f"{base}/{files}"
+        targets = ingest.IngestTargets(f"{root}/c", f"{root}/s", f"{root}/sum", f"{root}/alerts", f"{root}/rep")
+        if files > 1:
+            # Something in the way of the summary: the tables are written, but the micro-batch fails and runs again.
+            blocked = replace(targets, summary_root=f"{base}/landing/raw/transactions/year=2024/month=01/day=06/b0.json/no")
+            with pytest.raises(Exception):
+                ingest.ingest_new_files(spark, f"{base}/landing", blocked, f"{root}/ckpt", max_files_per_trigger=files).awaitTermination()
+        ingest.ingest_new_files(spark, f"{base}/landing", targets, f"{root}/ckpt", max_files_per_trigger=files).awaitTermination()
+        reports = ingest.read_reports(spark, targets.reports_root)
+        assert reports.select("epoch").distinct().count() == (5 if files == 1 else 1)
+        alerts = spark.read.parquet(targets.alerts_root).select("transaction_id", "date_partition", "fraud_score", "file_path")
+        found[files] = [reports.drop("epoch", "load").collect(), sorted(map(str, alerts.collect())), table_rows(spark, f"{root}/c", CLEANED_SCHEMA), table_rows(spark, f"{root}/s", SCORED_SCHEMA)]
+    assert found[1] == found[1000] and found[1][1]
