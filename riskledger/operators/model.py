@@ -114,7 +114,12 @@ def evaluate(model: PipelineModel, rows: DataFrame, split: str) -> DataFrame:
 
 
 def fraud_label_model(scored: DataFrame, model_path: str, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
-    """Train on most labelled rows, save the model, and report model and rule metrics on both splits."""
-    train, test = holdout_split(model_features(scored, rules))
+    """Train on most labelled rows, save the model, and report model and rule metrics on both splits.
+
+    The features are stored once beside the model: training and metrics read them several times, and scoring is costly.
+    """
+    stored = f"{model_path.rstrip('/')}-features"
+    model_features(scored, rules).write.mode("overwrite").parquet(stored)
+    train, test = holdout_split(scored.sparkSession.read.parquet(stored))
     model = fit_fraud_model(train, model_path)
     return evaluate(model, train, "train").unionByName(evaluate(model, test, "held_out"))
