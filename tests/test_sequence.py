@@ -12,6 +12,7 @@ from functools import reduce
 import pytest
 
 from riskledger.plans import jobs
+from riskledger.plans.sequence import first_flags, follow_loads
 from riskledger.schema import CLEANED_SCHEMA, RECORD_FIELDS, SCORED_SCHEMA
 from riskledger.sources import tables
 from riskledger.streaming import ingest
@@ -81,3 +82,19 @@ def test_waiting_files_are_streamed_together_with_the_alerts_of_single_loads(spa
         alerts = spark.read.parquet(targets.alerts_root).select("transaction_id", "date_partition", "fraud_score", "file_path")
         found[files] = [reports.drop("epoch", "load").collect(), sorted(map(str, alerts.collect())), table_rows(spark, f"{root}/c", CLEANED_SCHEMA), table_rows(spark, f"{root}/s", SCORED_SCHEMA)]
     assert found[1] == found[1000] and found[1][1]
+
+
+def test_alert_keeps_the_load_and_score_of_the_first_flag(spark):
+    """Made-up payments: one flagged at once and cleared by a later copy, one flagged as the fifth at its merchant once more files came, whose score then rises."""
+    base = scratch()
+    early = [_record(f"t{i}", f"2024-01-01T10:0{i}:00") for i in range(5)]
+    files = [
+        [_record("a", "2024-01-01T09:00:00", transaction_country="NG"), _record("b", "2024-01-01T10:09:00", "3500.00")],
+        [_record("a", "2024-01-01T08:00:00"), *early[:3]],
+        early[3:],
+        [_record("c", "2024-01-01T12:00:00", transaction_country="NG")],
+    ]
+    rows = reduce(lambda x, y: x.unionByName(y), [landed(spark, r, f"f{i}") for i, r in enumerate(files)])
+    history = follow_loads(spark, rows, ["f0", "f1", "f2", "f3"], f"{base}/c", f"{base}/work")
+    got = {(r["transaction_id"], r["load"], r["fraud_score"]) for r in first_flags(history).collect()}
+    assert got == {("a", 1, 40), ("b", 2, 40), ("c", 4, 40)}
