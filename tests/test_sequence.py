@@ -11,6 +11,7 @@ from functools import reduce
 
 import pytest
 
+from riskledger.operators.reports import daily_summary
 from riskledger.plans import jobs
 from riskledger.plans.sequence import first_flags, follow_loads
 from riskledger.schema import CLEANED_SCHEMA, RECORD_FIELDS, SCORED_SCHEMA
@@ -80,6 +81,8 @@ def test_waiting_files_are_streamed_together_with_the_alerts_of_single_loads(spa
         reports = ingest.read_reports(spark, targets.reports_root)
         assert reports.select("epoch").distinct().count() == (5 if files == 1 else 1)
         alerts = spark.read.parquet(targets.alerts_root).select("transaction_id", "date_partition", "fraud_score", "file_path")
+        summary = tables.read_table(spark, targets.summary_root, spark.read.parquet(targets.summary_root).schema)
+        assert sorted(map(str, summary.collect())) == sorted(map(str, daily_summary(tables.read_table(spark, targets.scored_root, SCORED_SCHEMA)).select(*summary.columns).collect()))
         found[files] = [reports.drop("epoch", "load").collect(), sorted(map(str, alerts.collect())), table_rows(spark, f"{root}/c", CLEANED_SCHEMA), table_rows(spark, f"{root}/s", SCORED_SCHEMA)]
     assert found[1] == found[1000] and found[1][1]
 
