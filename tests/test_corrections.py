@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskledger.functions.graphs import connected_components
 from riskledger.operators.accounts import linked_accounts
@@ -16,6 +18,7 @@ from riskledger.plans.runs import stored_cleaned
 from riskledger.schema import CLEANED_SCHEMA, SCORED_SCHEMA
 from riskledger.sources import tables
 from tests.conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark
+from tests.test_sequence import made_up_files
 from tests.test_storage import _record, files_by_day, landed, scratch
 
 
@@ -89,6 +92,33 @@ def test_runs_go_on_after_failures_and_leave_the_tables_alone(spark, monkeypatch
     assert again.count() == 8 and contents(spark, *roots) == [cleaned, scored]
 
 
+def test_waiting_loads_are_merged_in_one_pass_with_the_outcomes_of_single_ones(spark, monkeypatch):
+    """Made-up files, one notified twice and one missing; also after a stop between the tables and the outcomes."""
+    base = scratch()
+    rows = reduce(lambda a, b: a.unionByName(b), made_up_files(spark, 4, 3)).withColumn("file_path", F.concat(F.lit("raw/transactions/"), "file_path"))
+    events = notices(spark, [(f"n{i}", i, f"raw/transactions/f{f}") for i, f in enumerate((0, 1, 9, 2, 0, 3))])
+    read, store, found = arrivals.batch_of_file(rows), arrivals._store, {}
+
+    def stop(outcomes, root):
+        if outcomes.where("status = 'success'").count():
+            raise KeyboardInterrupt
+        store(outcomes, root)
+
+    def run(name):
+        return arrivals.run_arrivals(spark, events, read, f"{base}/{name}/c", f"{base}/{name}/s", f"{base}/{name}/o").drop("error")
+
+    for name, together in (("alone", 1), ("together", 200)):
+        monkeypatch.setattr(arrivals, "LOADS_TOGETHER", together)
+        if together > 1:
+            monkeypatch.setattr(arrivals, "run_load", None)
+            monkeypatch.setattr(arrivals, "_store", stop)
+            with pytest.raises(KeyboardInterrupt):
+                run(name)
+            monkeypatch.setattr(arrivals, "_store", store)
+        found[name] = [sorted(map(str, run(name).collect())), *contents(spark, f"{base}/{name}/c", f"{base}/{name}/s")]
+    assert found["alone"] == found["together"] and len(found["alone"][0]) == 6
+
+
 def test_late_rows_change_earlier_scores(spark):
     """Six payments within ten minutes raise the score of those that follow; the first five come late."""
     base = scratch()
