@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from riskledger.operators.clean import coerce_types, drop_incomplete
+from riskledger.plans.sequence import days_with_flags
 from riskledger.sources.raw import parse_record_lines
 
 
@@ -11,3 +14,12 @@ def test_filters_do_not_look_up_fields_of_a_line_again(spark):
     plan = drop_incomplete(coerce_types(parse_record_lines(lines)))._jdf.queryExecution().optimizedPlan().toString()
     filters = [line for line in plan.splitlines() if "Filter " in line]
     assert filters and not any("regexp_extract" in line for line in filters)
+
+
+def test_account_days_without_possible_flags_are_left_out(spark):
+    day, at = dt.date(2024, 3, 5), dt.datetime(2024, 3, 5, 12)
+    # Made-up accounts: a small payment at home, one in a listed country, one large enough to need only a count.
+    rows = [("a", "small", at, "m", 10.0, "US", "US", day), ("b", "abroad", at, "m", 10.0, "NG", "US", day), ("c", "large", at, "m", 5000.0, "US", "US", day)]
+    fields = "transaction_id string, user_id string, timestamp timestamp, merchant string, amount double, transaction_country string, user_home_country string, date_partition date"
+    found = days_with_flags(spark.createDataFrame(rows, fields)).collect()
+    assert sorted(r["user_id"] for r in found) == ["abroad", "large"]
