@@ -73,7 +73,8 @@ def history_features(scored: DataFrame) -> DataFrame:
     started = first_uses.groupBy(*user_at).agg(F.collect_list("use").alias("started"), F.count_if(F.expr("use.field = 0")).alias("new_devices"))
 
     units = (money("amount") * UNITS).cast("decimal(28,0)")
-    instants = scored.groupBy(*user_at).agg(F.count("*").alias("n"), F.sum(units).alias("units"), F.sum(large_money("amount")).alias("large")).join(started, user_at, "left")
+    new_devices = started.select(*user_at, "new_devices")
+    instants = scored.groupBy(*user_at).agg(F.count("*").alias("n"), F.sum(units).alias("units"), F.sum(large_money("amount")).alias("large")).join(new_devices, user_at, "left")
     sums = {"prior_txns": F.col("n"), "prior_units": F.col("units"), "prior_large": F.col("large"), "prior_devices": F.col("new_devices")}
     history = running(instants, ["user_id"], ["timestamp"], sums, {"last": F.col("timestamp")}).drop("n", "units", "large", "new_devices")
 
@@ -82,14 +83,15 @@ def history_features(scored: DataFrame) -> DataFrame:
     addresses = users.union(seen).groupBy(*ip_at).agg(F.sum("new_users").alias("new_users"))
     on_address = running(addresses, ["ip_address"], ["timestamp"], {"earlier_users": F.col("new_users")}).drop("new_users")
 
-    rows = scored.select(KEY, *user_at, *fields, "is_fraud_label").join(history, user_at).join(on_address, ip_at, "left")
-
     def is_new(i: int) -> Column:
         use = F.struct(F.lit(i).alias("field"), F.col(fields[i]).alias("value"))
         return F.when(F.col(fields[i]).isNotNull(), F.coalesce(F.array_contains("started", use), F.lit(False)))
 
-    return rows.select(
+    rows = scored.select(KEY, *user_at, *fields, "is_fraud_label").join(history, user_at).join(started.select(*user_at, "started"), user_at, "left")
+    # All that the account's history says is worked out here, so that only results move on to the addresses.
+    described = rows.select(
         KEY,
+        *ip_at,
         "prior_txns",
         F.when(F.col("prior_txns") > 0, mean_2dp("prior_units", "prior_large", "prior_txns")).alias("prior_mean"),
         (F.unix_seconds("timestamp") - F.unix_seconds("last")).alias("idle_seconds"),
@@ -97,9 +99,12 @@ def history_features(scored: DataFrame) -> DataFrame:
         is_new(0).alias("new_device"),
         is_new(1).alias("new_country"),
         is_new(2).alias("new_merchant"),
-        (F.col("earlier_users") - F.when(is_new(3), 0).otherwise(1)).alias("ip_users"),
+        F.when(is_new(3), 0).otherwise(1).alias("own_use"),
         "is_fraud_label",
     )
+    ip_users = (F.col("earlier_users") - F.col("own_use")).alias("ip_users")
+    features = ("prior_txns", "prior_mean", "idle_seconds", "prior_devices", "new_device", "new_country", "new_merchant")
+    return described.join(on_address, ip_at, "left").select(KEY, *features, ip_users, "is_fraud_label")
 
 
 def user_velocity_profile(scored: DataFrame) -> DataFrame:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from riskledger.operators.accounts import history_features
 from riskledger.operators.clean import coerce_types, drop_incomplete
 from riskledger.plans.sequence import days_with_flags
+from riskledger.schema import SCORED_SCHEMA
 from riskledger.sources.raw import parse_record_lines
 
 
@@ -16,6 +18,15 @@ def test_filters_do_not_look_up_fields_of_a_line_again(spark):
     assert filters and not any("regexp_extract" in line for line in filters)
 
 
+def test_only_results_of_an_account_move_on_to_its_addresses(spark, tmp_path):
+    path = str(tmp_path / "scored")
+    spark.createDataFrame([], SCORED_SCHEMA).write.parquet(path)
+    joins = history_features(spark.read.schema(SCORED_SCHEMA).parquet(path))._jdf.queryExecution().optimizedPlan()
+    moved = joins.children().head().children().head().output().mkString(" ")
+    assert "ip_address" in moved and "own_use" in moved
+    assert "started" not in moved and "merchant" not in moved.replace("new_merchant", "")
+
+
 def test_account_days_without_possible_flags_are_left_out(spark):
     day, at = dt.date(2024, 3, 5), dt.datetime(2024, 3, 5, 12)
     # Made-up accounts: a small payment at home, one in a listed country, one large enough to need only a count.
