@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskledger.config import DEFAULT_RULES, RuleConfig
+from riskledger.functions.keys import key_hash, rows_with_keys, split_by_hash
 from riskledger.operators.clean import clean_transactions, coerce_types, drop_incomplete, survivor_rank
 from riskledger.plans.jobs import days_in, score_job, stage_table
 from riskledger.schema import CLEANED_COLUMNS, CLEANED_SCHEMA, DAY, KEY
 from riskledger.session import work_folder
 from riskledger.sources.tables import overwrite_days, read_table, scan_days
 
+_ID_SCHEMA = StructType([CLEANED_SCHEMA[KEY]])
 _PLACE_SCHEMA = StructType([CLEANED_SCHEMA[KEY], CLEANED_SCHEMA[DAY]])
 
 
@@ -36,7 +38,8 @@ def _replace_rows(
         return []
     places = gone.select(F.col(KEY).alias("_id"), F.col(DAY).alias("_day"))
     stored = scan_days(spark, cleaned_root, days)
-    rows = stored.join(places, (stored[KEY] == places["_id"]) & stored[DAY].eqNullSafe(places["_day"]), "left_anti")
+    likely, kept = split_by_hash(stored, gone.select(key_hash(KEY)), [KEY])
+    rows = likely.join(places, (likely[KEY] == places["_id"]) & likely[DAY].eqNullSafe(places["_day"]), "left_anti").unionByName(kept)
     if came is not None:
         rows = rows.unionByName(came)
     overwrite_days(rows.select(*CLEANED_COLUMNS), cleaned_root, days=days)
@@ -80,11 +83,12 @@ def withdraw_files(
     out, change nothing.
     """
     withdrawn = F.col("file_path").isin(list(paths))
-    ids = drop_incomplete(coerce_types(landed.where(withdrawn))).select(KEY).distinct()
+    carried = drop_incomplete(coerce_types(landed.where(withdrawn))).select(KEY).distinct()
     with work_folder(spark, "withdrawn-files") as work:
-        remaining = landed.where(~withdrawn).join(ids, KEY, "left_semi").select(*landed.columns)
+        ids, _ = stage_table(spark, carried, work, "ids", _ID_SCHEMA)
+        remaining = rows_with_keys(landed.where(~withdrawn), ids, KEY)
         best, _ = stage_table(spark, clean_transactions(remaining), work, "best-copies")
-        stored, _ = stage_table(spark, read_table(spark, cleaned_root).join(ids, KEY, "left_semi").select(*CLEANED_COLUMNS), work, "stored-copies")
+        stored, _ = stage_table(spark, rows_with_keys(read_table(spark, cleaned_root), ids, KEY).select(*CLEANED_COLUMNS), work, "stored-copies")
         # Set difference counts two nulls as equal.
         gone, _ = stage_table(spark, stored.subtract(best), work, "gone")
         came, _ = stage_table(spark, best.subtract(stored), work, "came")
