@@ -10,6 +10,7 @@ from types import SimpleNamespace
 import pyspark.sql.functions as F
 import pytest
 
+from riskledger.operators import clean as cleaning
 from riskledger.operators.clean import clean_transactions
 from riskledger.operators.merge import merge_scored
 from riskledger.operators.rules import score_transactions
@@ -142,6 +143,22 @@ def test_incremental_loads_equal_one_batch(spark):
     assert rows(f"{one}/s", SCORED_SCHEMA) == rows(f"{many}/s", SCORED_SCHEMA)
 
 
+def test_clean_job_compares_only_rows_whose_id_may_come_again(spark, monkeypatch):
+    compared, original = [], cleaning.dedupe_by_key
+
+    def counted(df, *args, **kwargs):
+        compared.append(df.count())
+        return original(df, *args, **kwargs)
+
+    monkeypatch.setattr(cleaning, "dedupe_by_key", counted)
+    recs = [_record(f"t{i}", "2024-01-01T10:00:00", "5.00") for i in range(400)]
+    root = f"{scratch()}/cleaned"
+    first = jobs.clean_job(spark, landed(spark, recs[:300] + recs[:3], "raw/transactions/f1.json"), root)
+    second = jobs.clean_job(spark, landed(spark, recs[298:], "raw/transactions/f2.json"), root)
+    assert (first.new_rows, second.new_rows, second.existing_rows, second.merged_rows) == (300, 102, 300, 400)
+    assert len(compared) == 4 and max(compared) < 20
+
+
 def _write_json_file(path, recs):
     import json
 
